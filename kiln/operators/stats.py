@@ -133,3 +133,14 @@ def literal_rows(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
     if not structs:
         return spark.range(0).select(*[F.lit(None).cast(t.strip()).alias(n.strip()) for n, t in fields])
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def top_n(df: DataFrame, order: Sequence[Column | str], n: int, name: str = "rank") -> DataFrame:
+    """The first n rows in ``order`` with a 1-based ``rank``.
+
+    The limit runs as a per-partition top-n followed by a merge of n rows per
+    partition, so only n rows per partition cross the network before ranking.
+    """
+    cols = _sort_cols(order)
+    top = df.orderBy(*cols).limit(n)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*cols)).cast("int"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
+from collections import defaultdict
 
 import duckdb
 import pandas as pd
@@ -18,51 +20,60 @@ def duck(base: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v, digits):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 6}g}")
+        return None if math.isnan(v) else v
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.date().isoformat() if v.time() == dt.time(0) else v.isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
-    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
-        return None
+        return _norm(v.tolist())
     if hasattr(v, "item"):
-        return v.item()
+        return _norm(v.item())
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     return v
 
 
-def rows(pdf: pd.DataFrame, digits: int) -> list:
-    out = [tuple(_norm(v, digits) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def assert_same(spark_df, base: str, sql: str, digits: int = 6) -> None:
-    got = spark_df.toPandas()
-    want = duck(base, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    assert len(got) == len(want), (len(got), len(want))
-    g, w = rows(got, 3), rows(want, 3)
-    assert g == w, next((a, b) for a, b in zip(g, w) if a != b)
-    gf, wf = _sorted_full(got, g), _sorted_full(want, w)
-    for a, b in zip(gf, wf):
-        assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
-
-
 def _close(x, y) -> bool:
-    if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-7)
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=1e-7, abs_tol=1e-7)
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
     return x == y
 
 
-def _sorted_full(pdf: pd.DataFrame, keyed: list) -> list:
-    full = [tuple(_norm(v, 12) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    coarse = [tuple(_norm(v, 3) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    order = sorted(range(len(full)), key=lambda i: tuple((x is None, str(x)) for x in coarse[i]))
-    return [full[i] for i in order]
+def _float_key(t: tuple) -> tuple:
+    return tuple((x is None, x if isinstance(x, float) else 0) for x in t)
+
+
+def _groups(pdf: pd.DataFrame) -> dict:
+    out = defaultdict(list)
+    for r in pdf.itertuples(index=False, name=None):
+        row = tuple(_norm(v) for v in r)
+        key = tuple("<f>" if isinstance(v, float) else v for v in row)
+        out[key].append(row)
+    return out
+
+
+def assert_same(spark_df, base: str, sql: str) -> None:
+    got = spark_df.toPandas()
+    want = duck(base, sql)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert len(got) == len(want), (len(got), len(want))
+    g, w = _groups(got), _groups(want)
+    for key, rows in g.items():
+        other = w.get(key)
+        assert other is not None and len(other) == len(rows), ("unmatched", key)
+        for a, b in zip(sorted(rows, key=_float_key), sorted(other, key=_float_key)):
+            assert all(_close(x, y) for x, y in zip(a, b)), (a, b)

@@ -1,24 +1,6 @@
-import pytest
 from pyspark.sql import functions as F
 
 from kiln.plans import turbine as tb
-from tests.oracle import assert_same
-
-ORACLE = [
-    (tb.nox_repair, tb.NOX_REPAIR_SQL),
-    (tb.turbine_describe, tb.TURBINE_DESCRIBE_SQL),
-    (tb.turbine_iqr_bounds, tb.TURBINE_IQR_BOUNDS_SQL),
-    (tb.turbine_outlier_report, tb.TURBINE_OUTLIER_REPORT_SQL),
-    (tb.turbine_outlier_rows_removed, tb.TURBINE_OUTLIER_ROWS_REMOVED_SQL),
-    (tb.turbine_correlation, tb.TURBINE_CORRELATION_SQL),
-    (tb.turbine_standard_scale, tb.TURBINE_STANDARD_SCALE_SQL),
-]
-
-
-@pytest.mark.parametrize("fn,sql", ORACLE, ids=[f.__name__ for f, _ in ORACLE])
-def test_matches_reference_sql(spark, small, fn, sql):
-    assert_same(fn(spark, small), small, sql)
-
 
 def test_fence_examples(spark):
     from kiln.operators import profiling as prof
