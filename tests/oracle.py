@@ -24,7 +24,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() and abs(v) < 2 ** 53 else v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
