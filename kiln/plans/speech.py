@@ -103,3 +103,70 @@ def clip_spectrograms(spark: SparkSession, base: str, window_ms: float = 20, str
     s = au.spectral_features(g, "samples", "sample_rate", window_ms, stride_ms, max_freq, full=True)
     return s.select("clip_id", "n_bins", "n_frames", "spectrogram")
 
+
+
+def prepared_features(spark: SparkSession, base: str, window_ms: float = 20, stride_ms: float = 10,
+                      max_freq: float = 8000, target: int = 16000) -> DataFrame:
+    """Decoded clips at one rate, trimmed, fitted to one length, as spectral frame means."""
+    g = good_clips(spark, base)
+    L = uniform_length_value(g)
+    rs = g.select("clip_id", intent_label().alias("intent"), F.lit(target).alias("sample_rate"),
+                  F.when(F.col("sample_rate") == target, F.col("samples"))
+                  .otherwise(au.resample_column("samples", "sample_rate", target)).alias("samples"))
+    t = au.trim_silence(rs, "samples")
+    fixed = t.select("clip_id", "intent", "sample_rate", au.fit_length("trimmed", L).alias("signal"))
+    s = au.spectral_features(fixed, "signal", "sample_rate", window_ms, stride_ms, max_freq)
+    return s.select("clip_id", "intent", "frame_means")
+
+
+def intent_scores(feats: DataFrame, seed: int = 42, rebalance: bool = False) -> dict:
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from kiln.operators.encoding import sorted_levels
+    from kiln.operators.metrics import classification_metrics
+    from kiln.operators.rebalance import with_synthetic
+    from kiln.operators.sampling import stratified_split
+
+    levels = sorted_levels(feats, "intent")
+    d = feats.join(levels.select(F.col("level").alias("intent"), F.col("code").cast("double").alias("label")), "intent")
+    n_feat = d.select(F.size("frame_means")).first()[0]
+    cols = [f"f{i}" for i in range(n_feat)]
+    d = d.select("clip_id", "label", "intent", *[F.col("frame_means")[i].alias(c) for i, c in enumerate(cols)])
+    counts = d.groupBy("label").count()
+    singles = counts.where(F.col("count") < 2).select("label")
+    split = stratified_split(d.join(singles, "label", "left_anti"), "clip_id", "label", 0.2, seed)
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    if rebalance:
+        train = with_synthetic(train, "clip_id", "label", cols, 5, seed)
+    train = train.select("label", array_to_vector(F.array(*cols)).alias("features"))
+    model = RandomForestClassifier(numTrees=100, maxDepth=12, seed=seed).fit(train)
+    pred = model.transform(test.select("label", array_to_vector(F.array(*cols)).alias("features")))
+    classes = [float(r.code) for r in levels.collect()]
+    m = classification_metrics(pred, "label", "prediction", classes)
+    m.update({"n_train": train.count(), "n_classes": len(classes), "model": model})
+    return m
+
+
+def speech_intent_classification(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    from kiln.operators.stats import literal_rows
+    from kiln.plans.turbine_models import save_model
+    m = intent_scores(prepared_features(spark, base), seed)
+    save_model(spark, m["model"], "speech_intent")
+    row = (m["n_train"], m["n"], m["n_classes"], m["accuracy"], m["macro_f1"], m["weighted_f1"])
+    return literal_rows(spark, [row], "n_train bigint, n_test bigint, n_classes int, accuracy double, macro_f1 double, "
+                                     "weighted_f1 double")
+
+
+def speech_feature_comparison(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    from kiln.operators.selection import run_parallel
+    from kiln.operators.stats import literal_rows
+    settings = [(w, s, f, r) for w in (20, 32) for s in (10, 16) for f in (4000, 8000) for r in (False, True)]
+
+    def one(w, s, f, r):
+        m = intent_scores(prepared_features(spark, base, w, s, f).persist(), seed, r)
+        return (w, s, f, r, m["accuracy"], m["macro_f1"])
+    rows = run_parallel([lambda x=x: one(*x) for x in settings], 4)
+    return literal_rows(spark, rows, "window_ms int, stride_ms int, max_freq int, rebalanced boolean, accuracy double, "
+                                     "macro_f1 double")

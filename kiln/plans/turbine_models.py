@@ -108,15 +108,23 @@ def co_features(spark: SparkSession, base: str) -> list[str]:
 
 
 def clean_train_test(train: DataFrame, test: DataFrame, features, outliers: str = "median",
-                     impute: str = "mean", k: int = 5):
-    """Outlier treatment and imputation fitted on training rows, applied to both parts."""
-    bounds = prof.fences(train, features)
-    means = train.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
+                     impute: str = "mean", k: int = 5, target: str | None = "label"):
+    """Outlier treatment and imputation fitted on training rows, applied to both parts.
+
+    Sensor glitches also hit the measured CO, so the target's outliers are treated with
+    the same training fences (replaced by the training median) when ``target`` is given.
+    """
+    treated = list(features) + ([target] if target else [])
+    bounds = prof.fences(train, treated)
+    means = train.agg(*[F.avg(c).alias(c) for c in treated]).first().asDict()
 
     def treat(df):
         if outliers in ("median", "mean", "null"):
             df = df.select(*[c for c in df.columns if c not in features],
                            *prof.replace_beyond({c: F.col(c) for c in features}, bounds, outliers, means))
+        if target and target in df.columns:
+            df = df.select(*[c for c in df.columns if c != target],
+                           *prof.replace_beyond({target: F.col(target)}, bounds, "median", means))
         return df
 
     tr, te = treat(train), treat(test)
