@@ -133,9 +133,7 @@ def intent_scores(feats: DataFrame, seed: int = 42, rebalance: bool = False) ->
     n_feat = d.select(F.size("frame_means")).first()[0]
     cols = [f"f{i}" for i in range(n_feat)]
     d = d.select("clip_id", "label", "intent", *[F.col("frame_means")[i].alias(c) for i, c in enumerate(cols)])
-    counts = d.groupBy("label").count()
-    singles = counts.where(F.col("count") < 2).select("label")
-    split = stratified_split(d.join(singles, "label", "left_anti"), "clip_id", "label", 0.2, seed)
+    split = stratified_split(d, "clip_id", "label", 0.2, seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     if rebalance:
