@@ -164,16 +164,24 @@ def _rff(features, dim: int, gamma: float, seed: int):
     return cols
 
 
-def _kernel(train, features, label, dim=300, gamma=None, seed=42, reg=1e-3) -> Fitted:
+def _kernel(train, features, label, dim=200, gamma=None, seed=42, reg=0.01) -> Fitted:
+    """Ridge regression on random Fourier features of an RBF kernel, target centred and scaled."""
     gamma = gamma if gamma is not None else 1.0 / max(len(features), 1)
     cols = _rff(features, dim, gamma, seed)
     names = [f"_rff{j}" for j in range(dim)]
     t0 = time.perf_counter()
-    lr = LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0)
+    st = train.agg(F.avg(label).alias("m"), F.stddev_pop(label).alias("s")).first()
+    ym, ys = st["m"], st["s"] or 1.0
+    lr = LinearRegression(featuresCol="features", labelCol="_z", regParam=reg, elasticNetParam=0.0,
+                          standardization=False)
     pipe = Pipeline(stages=[_assembled(names), lr])
-    model = pipe.fit(train.select("*", *cols))
+    model = pipe.fit(train.select("*", *cols).withColumn("_z", (F.col(label) - ym) / ys))
     secs = time.perf_counter() - t0
-    return Fitted(lambda df: model.transform(df.select("*", *cols)).drop("features", *names), secs, model)
+
+    def apply(df):
+        out = model.transform(df.select("*", *cols))
+        return out.withColumn("prediction", F.col("prediction") * ys + ym).drop("features", *names)
+    return Fitted(apply, secs, model)
 
 
 def fit_model(kind: str, name: str, train: DataFrame, features: Sequence[str], label: str = "label",

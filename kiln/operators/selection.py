@@ -31,7 +31,8 @@ def evaluate(kind: str, name: str, train: DataFrame, test: DataFrame, features,
     """Fit on ``train``, score ``test``; returns metrics with fit and predict wall times."""
     m = fit_model(kind, name, train, features, label, key, classes, **params)
     t0 = time.perf_counter()
-    pred = m.transform(test).select(label, "prediction", *(["p1"] if kind == "classifier" else [])).persist()
+    out_df = m.transform(test)
+    pred = out_df.select(label, "prediction", *(["p1"] if "p1" in out_df.columns else [])).persist()
     pred.count()
     secs = time.perf_counter() - t0
     if kind == "classifier":

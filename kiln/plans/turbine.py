@@ -123,7 +123,7 @@ def turbine_histogram(spark: SparkSession, base: str, bins: int = 50) -> DataFra
     return prof.histogram(profiled(readings(spark, base)), PROFILED, bins)
 
 
-# ---- reference SQL (DuckDB) for the exact reports above ---------------------------------
+# ---- equivalent SQL (DuckDB) stating the exact reports above ---------------------------------
 
 _PROFILED_VIEW_SQL = """
 with p as (

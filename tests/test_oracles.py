@@ -1,4 +1,4 @@
-"""Every query with reference SQL (a ``<NAME>_SQL`` constant beside ``<name>``) must match DuckDB."""
+"""Every query with equivalent SQL (a ``<NAME>_SQL`` constant beside ``<name>``) must match DuckDB."""
 
 import importlib
 import pkgutil
@@ -25,5 +25,5 @@ PAIRS = _pairs()
 
 
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference_sql(spark, small, name, fn, sql):
+def test_matches_equivalent_sql(spark, small, name, fn, sql):
     assert_same(fn(spark, small), small, sql)
