@@ -88,47 +88,57 @@ def _ridge_classifier(train, features, label, classes, reg=1.0) -> Fitted:
     return Fitted(apply, secs, models)
 
 
+def _stump(model, features):
+    """A depth-one tree as a column expression (feature <= threshold -> left prediction)."""
+    root = model._java_obj.rootNode()
+    if not hasattr(root, "split") or root.getClass().getSimpleName() == "LeafNode":
+        return F.lit(float(root.prediction()))
+    split = root.split()
+    col = F.col(features[split.featureIndex()])
+    return F.when(col <= F.lit(float(split.threshold())), float(root.leftChild().prediction())).otherwise(
+        float(root.rightChild().prediction()))
+
+
 def _adaboost(train, features, label, classes, rounds=50, seed=42) -> Fitted:
-    """Multi-class AdaBoost (SAMME) with depth-one trees; row weights live in a column."""
+    """Multi-class AdaBoost (SAMME) with depth-one trees; row weights live in a column.
+
+    Each fitted stump is turned into a column expression, so reweighting and prediction
+    are plain projections instead of a chain of model transforms.
+    """
     t0 = time.perf_counter()
     K = len(classes)
     n = train.count()
     asm = _assembled(features)
-    data = asm.transform(train).select("features", F.col(label).alias("_y")).withColumn("_w", F.lit(1.0 / n))
+    data = asm.transform(train).select(*features, "features", F.col(label).alias("_y")).withColumn("_w", F.lit(1.0 / n))
     data = data.persist()
     stumps = []
     for i in range(rounds):
         tree = DecisionTreeClassifier(featuresCol="features", labelCol="_y", weightCol="_w", maxDepth=1, seed=seed + i)
-        m = tree.fit(data)
-        pred = m.transform(data).select("_y", "_w", "features", F.col("prediction").alias("_p"))
-        err = pred.agg((F.sum(F.when(F.col("_p") != F.col("_y"), F.col("_w")).otherwise(0.0)) / F.sum("_w")).alias("e")).first()["e"]
+        expr = _stump(tree.fit(data), features)
+        miss = expr != F.col("_y")
+        err = data.agg((F.sum(F.when(miss, F.col("_w")).otherwise(0.0)) / F.sum("_w")).alias("e")).first()["e"]
         err = min(max(err, 1e-10), 1 - 1e-10)
         alpha = math.log((1 - err) / err) + math.log(K - 1)
         if alpha <= 0:
             break
-        stumps.append((m, alpha))
-        nxt = pred.select("features", "_y", (F.col("_w") * F.when(F.col("_p") != F.col("_y"), math.exp(alpha)).otherwise(1.0)).alias("_w"))
-        total = nxt.agg(F.sum("_w")).first()[0]
-        nxt = nxt.withColumn("_w", F.col("_w") / total).persist()
+        stumps.append((expr, alpha))
+        total = (1 - err) + err * math.exp(alpha)
+        nxt = data.withColumn("_w", F.col("_w") * F.when(miss, math.exp(alpha)).otherwise(1.0) / total).persist()
         nxt.count()
         data.unpersist()
         data = nxt
+    data.unpersist()
     secs = time.perf_counter() - t0
 
     def apply(df):
-        out = asm.transform(df)
-        for j, (m, a) in enumerate(stumps):
-            out = m.setPredictionCol(f"_p{j}").setRawPredictionCol(f"_r{j}").setProbabilityCol(f"_q{j}").transform(out)
-            out = out.drop(f"_r{j}", f"_q{j}")
-        votes = {c: sum((F.when(F.col(f"_p{j}") == float(c), a).otherwise(0.0) for j, (_, a) in enumerate(stumps)), F.lit(0.0))
-                 for c in classes}
+        votes = {c: sum((F.when(e == float(c), a).otherwise(0.0) for e, a in stumps), F.lit(0.0)) for c in classes}
         best = F.greatest(*votes.values()) if len(votes) > 1 else list(votes.values())[0]
         pred = F.coalesce(*[F.when(v == best, float(c)) for c, v in votes.items()])
-        res = out.withColumn("prediction", pred)
+        res = df.withColumn("prediction", pred)
         if K == 2:
             tot = sum(a for _, a in stumps) or 1.0
             res = res.withColumn("p1", votes[classes[1]] / tot)
-        return res.drop("features", *[f"_p{j}" for j in range(len(stumps))])
+        return res
     return Fitted(apply, secs, stumps)
 
 
