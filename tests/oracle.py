@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return int(v) if v.is_integer() and abs(v) < 2 ** 53 else v
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -55,15 +55,19 @@ def _close(x, y) -> bool:
     return x == y
 
 
+def _is_num(x) -> bool:
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
 def _float_key(t: tuple) -> tuple:
-    return tuple((x is None, x if isinstance(x, float) else 0) for x in t)
+    return tuple((x is None, float(x) if _is_num(x) else 0.0) for x in t)
 
 
 def _groups(pdf: pd.DataFrame) -> dict:
     out = defaultdict(list)
     for r in pdf.itertuples(index=False, name=None):
         row = tuple(_norm(v) for v in r)
-        key = tuple("<f>" if isinstance(v, float) else v for v in row)
+        key = tuple("<n>" if _is_num(v) else v for v in row)
         out[key].append(row)
     return out
 
