@@ -80,11 +80,20 @@ def vectorizer_tokens(c: Column | str) -> Column:
 
 
 def ngrams(tokens: Column, n_min: int = 1, n_max: int = 1) -> Column:
-    """All n-grams for n in [n_min, n_max], joined by one space, in order of n then position."""
+    """All n-grams for n in [n_min, n_max], joined by one space, in order of n then position.
+
+    Shifted copies of the token list are zipped, so the lambda only sees the zipped
+    struct and the token expression is evaluated once per row, not once per element.
+    """
     parts = []
     for n in range(n_min, n_max + 1):
-        idx = F.sequence(F.lit(1), F.greatest(F.size(tokens) - n + 1, F.lit(0)))
-        grams = F.transform(idx, lambda i, n=n: F.array_join(F.slice(tokens, i, n), " "))
+        if n == 1:
+            parts.append(tokens)
+            continue
+        shifted = [F.slice(tokens, k + 1, F.greatest(F.size(tokens) - k, F.lit(1))) for k in range(n)]
+        zipped = F.arrays_zip(*[x.alias(f"t{k}") for k, x in enumerate(shifted)])
+        full = F.filter(zipped, lambda s: s[f"t{n - 1}"].isNotNull())
+        grams = F.transform(full, lambda s: F.concat_ws(" ", *[s[f"t{k}"] for k in range(n)]))
         parts.append(F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>")))
     return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]
 

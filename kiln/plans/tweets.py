@@ -142,8 +142,8 @@ def user_dominant_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tweet_docs(spark: SparkSession, base: str, n_min: int = 1, n_max: int = 2) -> DataFrame:
-    d = distinct_tweets(spark, base).select("tweet_id", tx.clean_tweet("text").alias("clean_text"))
-    return d.select("tweet_id", tx.ngrams(tx.vectorizer_tokens("clean_text"), n_min, n_max).alias("terms"))
+    d = distinct_tweets(spark, base).select("tweet_id", tx.vectorizer_tokens(tx.clean_tweet("text")).alias("tokens"))
+    return d.select("tweet_id", tx.ngrams(F.col("tokens"), n_min, n_max).alias("terms"))
 
 
 def tweet_ngram_counts(spark: SparkSession, base: str, n_min: int = 1, n_max: int = 2, min_df: int = 5,
@@ -157,8 +157,9 @@ def tweet_ngram_counts(spark: SparkSession, base: str, n_min: int = 1, n_max: in
 def tweet_tfidf(spark: SparkSession, base: str, sublinear: bool = False, n_min: int = 1, n_max: int = 2,
                 min_df: int = 5, max_df: float = 0.9, max_features: int = 10000) -> DataFrame:
     docs = tweet_docs(spark, base, n_min, n_max)
+    # term counts feed both the vocabulary and the weights: materialise them once
+    tf = corpus.term_counts(docs, "tweet_id", "terms").persist()
     n_docs = docs.count()
-    tf = corpus.term_counts(docs, "tweet_id", "terms")
     vocab = corpus.ngram_vocabulary(tf, n_docs, min_df, max_df, max_features)
     return corpus.tfidf(tf, vocab, "tweet_id", n_docs, sublinear)
 
