@@ -109,10 +109,14 @@ def _adaboost(train, features, label, classes, rounds=50, seed=42) -> Fitted:
     K = len(classes)
     n = train.count()
     asm = _assembled(features)
-    data = asm.transform(train).select(*features, "features", F.col(label).alias("_y")).withColumn("_w", F.lit(1.0 / n))
-    data = data.persist()
-    stumps = []
+    base = asm.transform(train).select(*features, "features", F.col(label).alias("_y")).persist()
+    stumps, log_z = [], 0.0
     for i in range(rounds):
+        # row weights from the rounds so far, as one expression over the cached base rows
+        logw = F.lit(-math.log(n) - log_z)
+        for e, a in stumps:
+            logw = logw + F.when(e != F.col("_y"), a).otherwise(0.0)
+        data = base.withColumn("_w", F.exp(logw))
         tree = DecisionTreeClassifier(featuresCol="features", labelCol="_y", weightCol="_w", maxDepth=1, seed=seed + i)
         expr = _stump(tree.fit(data), features)
         miss = expr != F.col("_y")
@@ -122,12 +126,8 @@ def _adaboost(train, features, label, classes, rounds=50, seed=42) -> Fitted:
         if alpha <= 0:
             break
         stumps.append((expr, alpha))
-        total = (1 - err) + err * math.exp(alpha)
-        nxt = data.withColumn("_w", F.col("_w") * F.when(miss, math.exp(alpha)).otherwise(1.0) / total).persist()
-        nxt.count()
-        data.unpersist()
-        data = nxt
-    data.unpersist()
+        log_z += math.log((1 - err) + err * math.exp(alpha))
+    base.unpersist()
     secs = time.perf_counter() - t0
 
     def apply(df):
