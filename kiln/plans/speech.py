@@ -106,17 +106,22 @@ def clip_spectrograms(spark: SparkSession, base: str, window_ms: float = 20, str
 
 
 def prepared_features(spark: SparkSession, base: str, window_ms: float = 20, stride_ms: float = 10,
-                      max_freq: float = 8000, target: int = 16000) -> DataFrame:
+                      max_freq: float = 8000, target: int = 16000, fixed: DataFrame | None = None) -> DataFrame:
     """Decoded clips at one rate, trimmed, fitted to one length, as spectral frame means."""
+    fixed = fixed if fixed is not None else fixed_signals(spark, base, target)
+    s = au.spectral_features(fixed, "signal", "sample_rate", window_ms, stride_ms, max_freq)
+    return s.select("clip_id", "intent", "frame_means")
+
+
+def fixed_signals(spark: SparkSession, base: str, target: int = 16000) -> DataFrame:
+    """Clips resampled to ``target``, trimmed and cut or padded to the uniform length."""
     g = good_clips(spark, base)
     L = uniform_length_value(g)
     rs = g.select("clip_id", intent_label().alias("intent"), F.lit(target).alias("sample_rate"),
                   F.when(F.col("sample_rate") == target, F.col("samples"))
                   .otherwise(au.resample_column("samples", "sample_rate", target)).alias("samples"))
     t = au.trim_silence(rs, "samples")
-    fixed = t.select("clip_id", "intent", "sample_rate", au.fit_length("trimmed", L).alias("signal"))
-    s = au.spectral_features(fixed, "signal", "sample_rate", window_ms, stride_ms, max_freq)
-    return s.select("clip_id", "intent", "frame_means")
+    return t.select("clip_id", "intent", "sample_rate", au.fit_length("trimmed", L).alias("signal"))
 
 
 def intent_scores(feats: DataFrame, seed: int = 42, rebalance: bool = False) -> dict:
@@ -161,9 +166,11 @@ def speech_feature_comparison(spark: SparkSession, base: str, seed: int = 42) ->
     from kiln.operators.selection import run_parallel
     from kiln.operators.stats import literal_rows
     settings = [(w, s, f, r) for w in (20, 32) for s in (10, 16) for f in (4000, 8000) for r in (False, True)]
+    # decoding, resampling and trimming are shared by every setting: compute them once
+    fixed = fixed_signals(spark, base).persist()
 
     def one(w, s, f, r):
-        m = intent_scores(prepared_features(spark, base, w, s, f).persist(), seed, r)
+        m = intent_scores(prepared_features(spark, base, w, s, f, fixed=fixed).persist(), seed, r)
         return (w, s, f, r, m["accuracy"], m["macro_f1"])
     rows = run_parallel([lambda x=x: one(*x) for x in settings], 4)
     return literal_rows(spark, rows, "window_ms int, stride_ms int, max_freq int, rebalanced boolean, accuracy double, "
