@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -26,6 +27,8 @@ def sliced(texts: Iterable[str | None], most_chars: int = 4_000_000) -> Iterator
         yield part
 
 
+#: Texts or words in one call of the library, whose results take far more memory than the ids.
+_ENCODED_AT_ONCE = 5_000
 #: A space that can't be cut at: white space or nothing follows.
 _SPACE_RUN = re.compile(r" (?=\s|$)")
 
@@ -39,7 +42,8 @@ class TextEncoder:
     once while it stays in memory. A text that holds a special token is encoded as a whole.
     """
 
-    def __init__(self, path: str, spaces_kept: bool, most_words: int = 800_000):
+    def __init__(self, path: str, spaces_kept: bool, most_words: int = 700_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -49,7 +53,8 @@ class TextEncoder:
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids from the library itself, as little-endian 32-bit integers."""
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for at in range(0, len(texts), _ENCODED_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[at:at + _ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def _parts(self, text: str) -> list[str]:
         """Words of the text, cut at spaces that a word follows."""
