@@ -22,7 +22,7 @@ class ChunkedCodec:
     that differs from their own ids, the chunks are joined and encoded again as one, until all joins agree.
     """
 
-    def __init__(self, path: str, rarity: int = 7, most_chunk_bytes: int = 40_000_000):
+    def __init__(self, path: str, rarity: int = 7, most_chunk_bytes: int = 16_000_000):
         self.encoder = TextEncoder(path, spaces_kept=False)
         self.rarity, self.most = np.uint64(64 - rarity), most_chunk_bytes
         self.chunks: dict[bytes, bytes] = {}

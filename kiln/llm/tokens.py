@@ -42,7 +42,7 @@ class TextEncoder:
     once while it stays in memory. A text that holds a special token is encoded as a whole.
     """
 
-    def __init__(self, path: str, spaces_kept: bool, most_words: int = 700_000):
+    def __init__(self, path: str, spaces_kept: bool, most_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()

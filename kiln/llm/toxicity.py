@@ -96,17 +96,17 @@ def _fit_weights(sets: list[np.ndarray], labels: np.ndarray, swaps: list[tuple[n
     return bias, w
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_words: int = 4_000, least_documents: int = 3,
+def fit_toxicity(labelled: DataFrame, max_words: int = 4_000, least_documents: int = 3,
                  l1: float = 3e-4, fairness: float = 1.0, steps: int = 600) -> ToxicityModel:
     """Fit a model to rows of ``text, toxic`` (0 or 1; rows with another label are left out).
 
-    At most ``max_documents`` rows are used, those with the smallest text hash. Features are the ``max_words`` words whose
+    The rows' word sets go to the driver, so their number must be bounded; see ``learning_rows``. Features are the ``max_words`` words whose
     presence tells the classes apart best among those in ``least_documents`` texts or more, and all
     identity terms. For every text that names a group, copies name another group of that kind, and score changes
     between them are penalised. Without rows of both classes the model is constant.
     """
     known = labelled.where("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("text"), "toxic").limit(max_documents).persist()
+    sample = known.persist()
     try:
         totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
         if len(totals) < 2:
@@ -146,10 +146,14 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_words: in
     return ToxicityModel(float(bias), {w: float(v) for w, v in zip(words, weights) if v})
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label, without the third of the ids that is held out for testing."""
-    known = labels.where(~is_held_out("doc_id")).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def learning_rows(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> DataFrame:
+    """Texts with their label: ``max_documents`` labelled ids, those with the smallest hash.
+
+    A third of the ids is held out for testing and never used. Only the chosen ids, a table of bounded size, are sent to all executors.
+    """
+    known = labels.where("toxic in (0, 1)").where(~is_held_out("doc_id")).select("doc_id", "toxic")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_documents)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
 def is_held_out(doc_id: str) -> Column:
