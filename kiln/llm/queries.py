@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kiln.llm import chunked_bpe, decontamination, packing, pseudonyms, simhash, toxicity
+from kiln.llm import chunked_bpe, decontamination, packing, pseudonyms, repeats, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def near_duplicate_components(spark: SparkSession, base: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document that near-copies link it to."""
     groups = simhash.near_duplicate_groups(_table(spark, base, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def removed_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document repeat 50 or more in a row of an earlier document, and the digest of the rest."""
+    cut = repeats.without_repeats(_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

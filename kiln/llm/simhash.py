@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from kiln.llm.components import connected_components
 from kiln.llm.storage import written
+from kiln.session import shuffle_partitions
 
 BITS = 64
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -64,7 +65,8 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits == 0:
         return prints.select(F.col("id").alias("src"), F.col("id").alias("dst")).where("false")
     flips = F.array(F.lit(0).cast("bigint"), *(F.lit(1 << b if b < 63 else -(1 << 63)).cast("bigint") for b in range(BITS)))
-    at_anchors = prints.select("id", "fingerprint", F.explode(flips).alias("flip")).select(
+    tasks = shuffle_partitions(prints.sparkSession)  # the few files of a small table would give as few tasks
+    at_anchors = prints.repartition(tasks, "id").select("id", "fingerprint", F.explode(flips).alias("flip")).select(
         "id", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("anchor"))
     met = at_anchors.groupBy("anchor").agg(F.collect_list("id").alias("ids")).where(F.size("ids") > 1)
     return (met.select(F.array_min("ids").alias("dst"), F.explode("ids").alias("src"))
