@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kiln.llm import chunked_bpe, decontamination, packing, pseudonyms, repeats, simhash, toxicity
+from kiln.llm import chunked_bpe, decontamination, licenses, packing, pseudonyms, repeats, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -67,3 +67,15 @@ def removed_repeats(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document repeat 50 or more in a row of an earlier document, and the digest of the rest."""
     cut = repeats.without_repeats(_table(spark, base, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def licence_report(spark: SparkSession, base: str) -> DataFrame:
+    """Licences of each document: places of the naming phrases, and the labels of all notices found."""
+    found = licenses.find_licences(_table(spark, base, "documents"))
+    phrases = F.filter("places", lambda p: p["exact"])
+    starts = F.transform(phrases, lambda p: p["start"].cast("bigint"))
+    names = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    return found.select(
+        "doc_id", F.col("n_words").cast("bigint").alias("n_words"), F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), names(phrases).alias("base_labels"),
+        names(F.col("places")).alias("labels"), F.coalesce(F.array_max(F.transform("places", lambda p: p["cover"])), F.lit(0.0)).alias("score"))
