@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if tokenizer not in _encoders:
             _encoders.clear()
-            _encoders[tokenizer] = TextEncoder(tokenizer, spaces_kept=True)
+            _encoders[tokenizer] = TextEncoder(tokenizer, spaces_kept=True, most_words=900_000)
         encoder, out, end = _encoders[tokenizer], None, np.array([end_id], ID_TYPE).tobytes()
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].astype(object), encoder.encode(list(batch["text"]))):

@@ -31,6 +31,8 @@ def sliced(texts: Iterable[str | None], most_chars: int = 4_000_000) -> Iterator
 _ENCODED_AT_ONCE = 5_000
 #: A space that can't be cut at: white space or nothing follows.
 _SPACE_RUN = re.compile(r" (?=\s|$)")
+#: A word of Latin letters and the full stop or comma behind it. (The dotted capital I isn't one letter in lower case.)
+_MARKED_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[.,]")
 
 
 class TextEncoder:
@@ -50,6 +52,7 @@ class TextEncoder:
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.prefix, self.most_words = " " if spaces_kept else "", most_words
         self.words: dict[str, bytes] = {}
+        self.marks = dict(zip(".,", self.encode_whole([".", ","])))
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids from the library itself, as little-endian 32-bit integers."""
@@ -91,7 +94,9 @@ class TextEncoder:
         if len(self.words) + len(missing) > self.most_words:
             self.words.clear()
             missing = set().union(*filter(None, parts))
-        missing = list(missing)
-        self.words.update(zip(missing, self.encode_whole([self.prefix + w for w in missing])))
+        marked = [w for w in missing if _MARKED_WORD.fullmatch(w)]  # the mark is a pre-token of its own
+        new = list(missing.difference(marked).union(w[:-1] for w in marked) - self.words.keys())
+        self.words.update(zip(new, self.encode_whole([self.prefix + w for w in new])))
+        self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
         known = self.words.__getitem__
         return [own[i] if i in own else heads.get(i, b"") + b"".join(map(known, p or ())) for i, p in enumerate(parts)]
