@@ -6,18 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # a decimal number: optional sign, digits, optional fraction, optional exponent
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+
+
+def strip_white(c: Column | str) -> Column:
+    """Text without white space at its ends, tabs and line ends included."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
+
+
+def pearson(a: Column | str, b: Column | str) -> Column:
+    """Pearson correlation over rows where both are known; null when either is constant."""
+    x, y = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    return F.covar_pop(x, y) / F.nullif(F.stddev_pop(x) * F.stddev_pop(y), F.lit(0.0))
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Text holding one decimal number (outer white space ignored) as a double, else null."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    t = strip_white(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def is_dash_placeholder(c: Column | str) -> Column:
     """True when the whole trimmed cell is a single dash, the placeholder for 'not measured'."""
-    t = F.trim(F.col(c) if isinstance(c, str) else c)
+    t = strip_white(c)
     return F.coalesce(t == F.lit("-"), F.lit(False))
 
 

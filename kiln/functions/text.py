@@ -43,7 +43,7 @@ def normalize_social_text(c: Column | str) -> Column:
     space; a mention is ``@`` and the non-white-space run after it.
     """
     t = F.lower(_c(c))
-    t = F.regexp_replace(t, r"(http://[^ ]*|https://[^ ]*| www\.[^ ]*)", "")
+    t = F.regexp_replace(t, r"(?:https?://| www\.)[^ ]*", "")
     t = F.regexp_replace(t, r"(?U)@\S+", "")
     t = F.regexp_replace(t, r"[^a-zA-Z0-9]", " ")
     return shorten_runs(t)

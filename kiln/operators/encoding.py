@@ -71,10 +71,10 @@ def one_hot_long(df: DataFrame, key: str, cols: Sequence[str], drop_first: bool
 
 
 def one_hot_columns(df: DataFrame, cols: Sequence[str], levels: dict[str, list], drop_first: bool = True) -> DataFrame:
-    """Wide indicator columns ``<col>_<level>`` for the given fitted levels."""
+    """Wide indicator columns ``<col>_<place of the level>``: names that levels differing by case don't share."""
     out = df
     for c in cols:
         lv = levels.get(c, [])
-        for lvl in (lv[1:] if drop_first else lv):
-            out = out.withColumn(f"{c}_{lvl}", F.when(F.col(c) == F.lit(lvl), 1.0).otherwise(0.0))
+        for k, lvl in list(enumerate(lv))[1 if drop_first else 0:]:
+            out = out.withColumn(f"{c}_{k}", F.when(F.col(c) == F.lit(lvl), 1.0).otherwise(0.0))
     return out.drop(*cols)

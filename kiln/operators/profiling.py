@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.functions.numeric import pearson
 from kiln.operators.stats import exact_quantiles, literal_rows, quantile_columns, unpivot
 
 
@@ -113,11 +114,11 @@ def correlation_long(df: DataFrame, cols: Sequence[str], ordered_pairs: bool = T
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("va"), F.col(b).alias("vb"))
         for a, b in pairs])).alias("e")
     long = x.select(entries).select("e.*").where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-    agg = long.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("n_pairs"), F.corr("va", "vb").alias("r"))
+    agg = long.groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("n_pairs"), pearson("va", "vb").alias("r"))
     meta = literal_rows(df.sparkSession, pairs, "col_a string, col_b string")
     out = meta.join(agg, ["col_a", "col_b"], "left")
     r = F.col("r")
-    clean = F.when((F.col("n_pairs") >= 2) & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    clean = F.when((F.col("n_pairs") >= 2) & r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
     return out.select("col_a", "col_b", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
                       clean.alias("r"))
 

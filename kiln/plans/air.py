@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.numeric import pearson
 from kiln.sources.tables import read_table
 
 RATES = {"mean_total": "deaths_total_rate", "mean_indoor": "deaths_indoor_rate",
@@ -30,7 +31,7 @@ def linear_trend(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
     agg = d.groupBy(group).agg(
         F.count(F.lit(1)).alias("points"), F.regr_slope(F.col(y), F.col(x).cast("double")).alias("slope"),
         F.regr_intercept(F.col(y), F.col(x).cast("double")).alias("intercept"),
-        F.corr(F.col(x).cast("double"), F.col(y)).alias("r"),
+        pearson(F.col(x).cast("double"), F.col(y)).alias("r"),
         F.var_pop(F.col(x).cast("double")).alias("vx"), F.var_pop(F.col(y)).alias("vy"))
     ok = (F.col("points") >= 2) & (F.col("vx") > 0)
     return agg.select(group, F.col("points").cast("long").alias("points"),

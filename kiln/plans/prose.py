@@ -83,8 +83,8 @@ def next_word_table(ids: DataFrame, max_order: int = MAX_ORDER) -> DataFrame:
 def default_seeds(spark: SparkSession, base: str, words: int = 3, every: int = 10) -> DataFrame:
     """The first ``words`` words of every ``every``-th kept line (line order)."""
     from kiln.operators.stats import global_rank
-    lines = global_rank(line_words(spark, base).where(F.size("words") > 0), ["line_id"], "_r")
-    return lines.where((F.col("_r") - 1) % every == 0).select(
+    lines = global_rank(line_words(spark, base), ["line_id"], "_r")
+    return lines.where(((F.col("_r") - 1) % every == 0) & (F.size("words") > 0)).select(
         F.array_join(F.slice("words", 1, words), " ").alias("seed")).distinct()
 
 

@@ -108,23 +108,18 @@ def co_features(spark: SparkSession, base: str) -> list[str]:
 
 
 def clean_train_test(train: DataFrame, test: DataFrame, features, outliers: str = "median",
-                     impute: str = "mean", k: int = 5, target: str | None = "label"):
-    """Outlier treatment and imputation fitted on training rows, applied to both parts.
+                     impute: str = "mean", k: int = 5):
+    """Outlier treatment and imputation of the features, fitted on training rows and applied to both parts.
 
-    Sensor glitches also hit the measured CO, so the target's outliers are treated with
-    the same training fences (replaced by the training median) when ``target`` is given.
+    The measured target is never changed.
     """
-    treated = list(features) + ([target] if target else [])
-    bounds = prof.fences(train, treated)
-    means = train.agg(*[F.avg(c).alias(c) for c in treated]).first().asDict()
+    bounds = prof.fences(train, list(features))
+    means = train.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
 
     def treat(df):
         if outliers in ("median", "mean", "null"):
             df = df.select(*[c for c in df.columns if c not in features],
                            *prof.replace_beyond({c: F.col(c) for c in features}, bounds, outliers, means))
-        if target and target in df.columns:
-            df = df.select(*[c for c in df.columns if c != target],
-                           *prof.replace_beyond({target: F.col(target)}, bounds, "median", means))
         return df
 
     tr, te = treat(train), treat(test)
@@ -169,11 +164,11 @@ def co_split(spark: SparkSession, base: str, seed: int = 42):
 
 
 # Random-search space of the CO forest: tree count, depth, minimum rows per leaf, features per split.
-RF_SPACE = {"trees": [40, 80], "max_depth": [6, 10, 14], "min_leaf": [1, 4], "subset": ["onethird"]}
+RF_SPACE = {"trees": [20, 40, 60], "max_depth": [6, 8, 10], "min_leaf": [1, 2, 4, 8], "subset": ["onethird", "sqrt", "all"]}
 
 
 def random_search(train: DataFrame, features, n_settings: int = 100, seed: int = 42, k: int = 3,
-                  space: dict = RF_SPACE, parallelism: int = 4) -> list[dict]:
+                  space: dict = RF_SPACE, parallelism: int = 8) -> list[dict]:
     settings = sample_settings(space, n_settings, seed)
     folds = train.withColumn("_fold", (F.abs(F.xxhash64(F.lit(seed), "reading_id")) % k).cast("int"))
     return cv_scores("regressor", "random_forest", folds, "_fold", k, features, "label", "reading_id", settings,
@@ -197,8 +192,8 @@ def turbine_random_search(spark: SparkSession, base: str, n_settings: int = 100,
 def co_emission_regression(spark: SparkSession, base: str, seed: int = 42, n_settings: int = 100) -> DataFrame:
     """Whole CO job: repair, prune, split, clean on training rows, tune, test, predict evaluation rows."""
     feats = co_features(spark, base)
-    train, test = co_split(spark, base, seed)
-    train, test = clean_train_test(train, test, feats)
+    raw, test = co_split(spark, base, seed)
+    train, test = clean_train_test(raw, test, feats)
     train, test = train.persist(), test.persist()
     res = random_search(train, feats, n_settings, seed)
     best = min(res, key=lambda r: r["rank"])
@@ -207,7 +202,7 @@ def co_emission_regression(spark: SparkSession, base: str, seed: int = 42, n_set
     m = regression_metrics(model.transform(test), "label", "prediction")
     evaluation = readings(spark, base).dropDuplicates(["reading_id"]).where(F.col("co") == -1.0)
     evaluation = evaluation.withColumn("nox", repair_numeric("nox"))
-    _, ev = clean_train_test(train, evaluation, feats)
+    _, ev = clean_train_test(raw, evaluation, feats)
     model.transform(ev).select("reading_id", F.col("prediction").alias("predicted_co")).write.parquet(
         shared_dir(spark, f"co_predictions/{uuid.uuid4().hex}"))
     row = (train.count(), m["n"], m["mse"], m["rmse"], m["mae"], m["r2"], m["explained_variance"])

@@ -213,7 +213,7 @@ def _shorten_runs_sql(expr: str) -> str:
 
 TWEET_CLEAN_TEXT_SQL = f"""
 with d as (select distinct tweet_id, text from tweets),
-s1 as (select tweet_id, regexp_replace(lower(text), '(http://[^ ]*|https://[^ ]*| www\\.[^ ]*)', '', 'g') as t from d),
+s1 as (select tweet_id, regexp_replace(lower(text), '(?:https?://| www\\.)[^ ]*', '', 'g') as t from d),
 s2 as (select tweet_id, regexp_replace(regexp_replace(t, '@[^\\s]+', '', 'g'), '[^a-zA-Z0-9]', ' ', 'g') as t from s1),
 s3 as (select tweet_id, {_shorten_runs_sql("t")} as t from s2)
 select tweet_id, array_to_string(list_filter(string_split(t, ' '), lambda x: x <> ''), ' ') as clean_text from s3

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,10 +36,18 @@ def build_session(master: str | None = None, app: str = "kiln", shuffle_partitio
     for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
+    _ship_package(spark)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def _ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="kiln-"), "kiln"), "zip", root, "kiln")
+    spark.sparkContext.addPyFile(archive)
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A folder under the cluster's shared checkpoint location for ``name``.
 
