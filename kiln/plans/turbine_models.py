@@ -146,16 +146,17 @@ def knn_impute_parts(train: DataFrame, test: DataFrame, features, k: int):
 def knn_fill(df: DataFrame, donors: DataFrame, features, k: int, key: str = "reading_id") -> DataFrame:
     """Each null cell becomes the mean of that feature over the k nearest donors having it
     (null-aware distance over all features, ties by smaller id); no donor gives the donors' mean."""
-    filled = df
     fallback = donors.agg(*[F.avg(c).alias(c) for c in features]).first().asDict()
+    filled = df.withColumn("_row", F.xxhash64(F.array(*[F.col(c).cast("double") for c in features]).cast("string")))
+    asked = filled.select("_row", *features).dropDuplicates(["_row"])
+    holes = asked.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first().asDict()
     for c in features:
-        q = df.where(F.col(c).isNull()).select(key, *features).dropDuplicates([key])
-        dn = donors.where(F.col(c).isNotNull()).dropDuplicates([key]).withColumnRenamed(key, "_did")
-        nb = knn_join(q, dn, key, "_did", features, k, null_aware=True)
-        vals = nb.join(dn.select("_did", F.col(c).alias("_v")), "_did").groupBy(key).agg(F.avg("_v").alias(f"_fill_{c}"))
-        filled = filled.join(vals, key, "left").withColumn(
-            c, F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(fallback.get(c)))).drop(f"_fill_{c}")
-    return filled
+        if holes[c]:
+            near = knn_join(asked.where(F.col(c).isNull()), donors.where(F.col(c).isNotNull()).withColumn("_value", F.col(c)),
+                            "_row", key, features, k, null_aware=True, carry="_value")
+            filled = filled.join(near.groupBy("_row").agg(F.avg("_value").alias("_fill")), "_row", "left").withColumn(
+                c, F.coalesce(F.col(c), F.col("_fill"), F.lit(fallback[c]))).drop("_fill")
+    return filled.drop("_row")
 
 
 def co_split(spark: SparkSession, base: str, seed: int = 42):
@@ -274,18 +275,9 @@ def turbine_pca_variance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def turbine_knn_impute(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Fill null features from the k nearest readings that have them (null-aware distance)."""
+    """Fill null features from the k nearest readings that have them (null-aware distance, repeated readings count each)."""
     cols = FEATURES + ["co"]
     r = readings(spark, base).select("reading_id", *FEATURES, sentinel_to_null("co", -1.0).alias("co"))
-    donors = r.dropDuplicates(["reading_id"])
-    means = r.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
-    filled = r
-    for c in cols:
-        q = donors.where(F.col(c).isNull())
-        dn = donors.where(F.col(c).isNotNull()).withColumnRenamed("reading_id", "_did")
-        nb = knn_join(q, dn, "reading_id", "_did", cols, k, null_aware=True)
-        vals = nb.join(dn.select("_did", F.col(c).alias("_v")), "_did").groupBy("reading_id").agg(F.avg("_v").alias("_f"))
-        filled = filled.join(vals, "reading_id", "left").withColumn(
-            c, F.coalesce(F.col(c), F.col("_f"), F.lit(means.get(c)))).drop("_f")
+    filled = knn_fill(r, r, cols, k)
     return filled.select("reading_id", *cols)
 

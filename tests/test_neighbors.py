@@ -25,13 +25,13 @@ def _brute(X, ids, k, exclude_self, null_aware=False):
     return out
 
 
-def _run(spark, X, k, exclude_self, null_aware=False, target=4):
+def _run(spark, X, k, exclude_self, null_aware=False, rows_per_box=4):
     ids = list(range(100, 100 + len(X)))
     rows = [(i, *[None if np.isnan(v) else float(v) for v in x]) for i, x in zip(ids, X)]
     cols = [f"f{j}" for j in range(X.shape[1])]
     df = spark.createDataFrame(rows, "id long, " + ", ".join(f"{c} double" for c in cols))
     got = knn_join(df, df, "id", "id", cols, k, exclude_self=exclude_self, null_aware=null_aware,
-                   target_per_cell=target).collect()
+                   rows_per_box=rows_per_box).collect()
     want = _brute(X, ids, k, exclude_self, null_aware)
     by = {}
     for r in got:
@@ -57,3 +57,13 @@ def test_knn_null_aware_distance(spark):
     X = rng.normal(size=(80, 3))
     X[rng.random(X.shape) < 0.1] = np.nan
     _run(spark, X, 4, exclude_self=True, null_aware=True)
+
+
+def test_knn_counts_repeated_rows_and_bounds_a_shared_point(spark):
+    rows = [(i % 40, 1.0, 1.0, float(i % 40)) for i in range(200)] + [(100 + i, float(i), 3.0, 5.0) for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y double")
+    ask = spark.createDataFrame([(1, 1.0, 1.0), (2, 1.0, 1.0), (3, None, 2.0)], "q long, a double, b double")
+    got = knn_join(ask, df, "q", "id", ["a", "b"], 7, carry="y", rows_per_box=8).collect()
+    for q in (1, 2):
+        assert [r.id for r in sorted((r for r in got if r.q == q), key=lambda r: r["rank"])] == [0] * 5 + [1] * 2
+    assert {r.q for r in got} == {1, 2} and all(r.y == r.id for r in got)
