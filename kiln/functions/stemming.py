@@ -1,14 +1,12 @@
-"""Word stems (Porter, 1980) and rule-based noun lemmas for lower-case ASCII tokens.
+"""Word stems (Porter, 1980) of lower-case ASCII tokens.
 
-Both are per-word helpers. The corpus operators apply them to the distinct
+This is a per-word helper. The corpus operators apply it to the distinct
 vocabulary only (inside an Arrow-batched pandas UDF) and join the result back, so
 each distinct word is processed once however often it occurs.
 """
 
 from __future__ import annotations
 
-import re
-
 _VOWELS = set("aeiou")
 
 
@@ -123,27 +121,3 @@ def porter_stem(word: str) -> str:
     if _m(w) > 1 and _double_cons(w) and w.endswith("l"):
         w = w[:-1]
     return w
-
-
-# Irregular English plurals and their singular noun forms.
-IRREGULAR_PLURALS = {
-    "children": "child", "men": "man", "women": "woman", "people": "person", "feet": "foot",
-    "teeth": "tooth", "geese": "goose", "mice": "mouse", "lives": "life", "wives": "wife",
-    "knives": "knife", "leaves": "leaf", "wolves": "wolf", "halves": "half", "selves": "self",
-}
-_KEEP_S = re.compile(r".*(ss|us|is|ous)$")
-
-
-def noun_lemma(word: str) -> str:
-    """Singular noun form by plural rules; words that are not plural nouns are returned unchanged."""
-    if word in IRREGULAR_PLURALS:
-        return IRREGULAR_PLURALS[word]
-    if len(word) <= 3 or not word.isalpha() or _KEEP_S.match(word):
-        return word
-    if word.endswith("ies") and len(word) > 4:
-        return word[:-3] + "y"
-    if word.endswith(("ches", "shes", "sses", "xes", "zes")):
-        return word[:-2]
-    if word.endswith("s"):
-        return word[:-1]
-    return word

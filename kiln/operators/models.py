@@ -44,6 +44,13 @@ class Fitted:
         return self._fn(df)
 
 
+def with_class_weights(train: DataFrame, label: str) -> DataFrame:
+    """``train`` with ``_weight``, by which all classes weigh the same in total."""
+    counts = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
+    even = sum(counts.values()) / max(len(counts), 1)
+    return train.withColumn("_weight", F.coalesce(*[F.when(F.col(label) == c, even / n) for c, n in counts.items()], F.lit(1.0)))
+
+
 def _assembled(features: Sequence[str]):
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
@@ -210,9 +217,11 @@ def fit_model(kind: str, name: str, train: DataFrame, features: Sequence[str], l
         if name == "decision_tree":
             return _mllib(DecisionTreeClassifier(maxDepth=params.get("max_depth", 10), seed=seed), train, features, label, binary)
         if name == "random_forest":
-            return _mllib(RandomForestClassifier(numTrees=params.get("trees", 100), maxDepth=params.get("max_depth", 12),
-                                                 minInstancesPerNode=params.get("min_leaf", 1), seed=seed),
-                          train, features, label, binary)
+            forest = RandomForestClassifier(numTrees=params.get("trees", 100), maxDepth=params.get("max_depth", 12),
+                                            minInstancesPerNode=params.get("min_leaf", 1), seed=seed)
+            if params.get("balanced"):
+                train, forest = with_class_weights(train, label), forest.setWeightCol("_weight")
+            return _mllib(forest, train, features, label, binary)
         if name == "extra_trees":
             return _mllib(RandomForestClassifier(numTrees=params.get("trees", 100), maxDepth=params.get("max_depth", 12),
                                                  bootstrap=False, featureSubsetStrategy="sqrt", seed=seed),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.numeric import pearson
@@ -25,6 +25,22 @@ def air_mean_by_year(spark: SparkSession, base: str, countries_only: bool = Fals
                                   *[F.avg(c).alias(n) for n, c in RATES.items()])
 
 
+def air_deadliest_cause(spark: SparkSession, base: str) -> DataFrame:
+    """The kind of pollution with the highest death rate per entity and year, its share, and whether it took over.
+
+    Years without any rate have no cause and don't count as a change.
+    """
+    kinds = {"indoor": "deaths_indoor_rate", "ozone": "deaths_ozone_rate", "particulate": "deaths_particulate_rate"}
+    rates = F.array(*[F.struct((-F.col(c)).alias("order"), F.lit(k).alias("cause"), F.col(c).alias("rate")) for k, c in kinds.items()])
+    known = F.filter(rates, lambda r: r["rate"].isNotNull())
+    df = air_deaths(spark, base).select("entity", "year", F.array_min(known).alias("top"), F.aggregate(
+        known, F.lit(0.0), lambda total, r: total + r["rate"]).alias("total"))
+    earlier = Window.partitionBy("entity").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("top.cause", ignorenulls=True).over(earlier)
+    return df.select("entity", "year", "top.cause", "top.rate", (F.col("top.rate") / F.nullif("total", F.lit(0.0))).alias("share"),
+                     F.coalesce(F.col("top.cause") != before, F.lit(False)).alias("changed"))
+
+
 def linear_trend(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """Least-squares line of y on x per group: slope, intercept, r2 (squared Pearson r) and points."""
     d = df.where(F.col(y).isNotNull() & F.col(x).isNotNull())
@@ -60,3 +76,19 @@ select entity, points::bigint as points,
        case when points >= 2 and vx > 0 and vy > 0 then r * r end as r2
 from a
 """
+
+AIR_DEADLIEST_CAUSE_SQL = """
+with kinds as (
+  select entity, year, 'indoor' as cause, deaths_indoor_rate as rate from air_deaths
+  union all select entity, year, 'ozone', deaths_ozone_rate from air_deaths
+  union all select entity, year, 'particulate', deaths_particulate_rate from air_deaths),
+ranked as (
+  select *, row_number() over (partition by entity, year order by rate desc nulls last, cause) as place,
+         sum(rate) over (partition by entity, year) as total from kinds),
+top as (
+  select entity, year, case when rate is not null then cause end as cause, rate,
+         case when total <> 0 then rate / total end as share from ranked where place = 1)
+select entity, year, cause, rate, share, coalesce(cause <> last_value(cause ignore nulls) over (
+  partition by entity order by year rows between unbounded preceding and 1 preceding), false) as changed
+from top
+"""

@@ -120,7 +120,7 @@ def project(df: DataFrame, cols, vecs: np.ndarray, n_components: int, prefix: st
 
 
 def fruit_pca_project(spark: SparkSession, base: str, n_components: int = 2) -> DataFrame:
-    z = standardize(clean_fruit(fruit(spark, base)).select("a_id", *FEATURES), FEATURES)
+    z = standardize(clean_fruit(fruit(spark, base)).select("a_id", *FEATURES).dropna(), FEATURES)
     _, vecs = pca_fit(z, FEATURES)
     return z.select("a_id", *project(z, FEATURES, vecs, n_components))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from kiln.operators import encoding as enc
 from kiln.operators import profiling as prof
 from kiln.operators.sampling import assign_folds, oversample
+from kiln.session import shared_dir
 from kiln.sources.tables import read_table
 
 UNLABELLED = -100
@@ -84,6 +87,21 @@ def patient_drop_sparse_columns(spark: SparkSession, base: str, threshold: float
     return sparse_column_report(patients(spark, base), threshold)
 
 
+def patient_reduced_table(spark: SparkSession, base: str, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
+    """The table without its sparse columns, written as Parquet and returned with one row per patient and column."""
+    path = shared_dir(spark, f"patients_reduced/{uuid.uuid4().hex}")
+    drop_sparse_columns(patients(spark, base), threshold).write.parquet(path)
+    reduced = spark.read.parquet(path)
+    values = []
+    for f in reduced.schema.fields:
+        if f.name != "patient_id":
+            number = isinstance(f.dataType, T.NumericType)
+            values.append(F.struct(F.lit(f.name).alias("column_name"),
+                                   (F.col(f.name) if number else F.lit(None)).cast("double").alias("number_value"),
+                                   (F.lit(None) if number else F.col(f.name)).cast("string").alias("text_value")))
+    return reduced.select("patient_id", F.inline(F.array(*values)))
+
+
 def impute_statistics(fit: DataFrame, exclude: tuple = NEVER_DROPPED) -> dict:
     """Mean per numeric column and most frequent value per text column (ties to the smallest)."""
     num = [f.name for f in fit.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in exclude]

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import audio as au
-from kiln.operators.stats import exact_quantiles
+from kiln.operators.encoding import fitted_levels
+from kiln.operators.metrics import confusion_counts, scores_from_counts
+from kiln.operators.rebalance import with_synthetic
+from kiln.operators.sampling import stratified_split
+from kiln.operators.selection import run_parallel
+from kiln.operators.stats import exact_quantiles, literal_rows
+from kiln.plans.turbine_models import save_model
+from kiln.session import shared_dir
 from kiln.sources.tables import read_table
 
 
@@ -98,24 +109,16 @@ def clip_spectral_features(spark: SparkSession, base: str, window_ms: float = 20
 
 def clip_spectrograms(spark: SparkSession, base: str, window_ms: float = 20, stride_ms: float = 10,
                       max_freq: float = 8000) -> DataFrame:
-    """The full log spectrogram per clip (bins x frames), for storage."""
-    g = good_clips(spark, base)
-    s = au.spectral_features(g, "samples", "sample_rate", window_ms, stride_ms, max_freq, full=True)
-    return s.select("clip_id", "n_bins", "n_frames", "spectrogram")
-
-
+    """The log spectrogram of each clip, bins by frames, written to a table and read back."""
+    s = au.spectral_features(good_clips(spark, base), "samples", "sample_rate", window_ms, stride_ms, max_freq, full=True)
+    path = shared_dir(spark, f"spectrograms/{uuid.uuid4().hex}")
+    s.select("clip_id", "sample_rate", "n_bins", "n_frames", "spectrogram").write.parquet(path)
+    return spark.read.parquet(path)
 
-def prepared_features(spark: SparkSession, base: str, window_ms: float = 20, stride_ms: float = 10,
-                      max_freq: float = 8000, target: int = 16000, fixed: DataFrame | None = None) -> DataFrame:
-    """Decoded clips at one rate, trimmed, fitted to one length, as spectral frame means."""
-    fixed = fixed if fixed is not None else fixed_signals(spark, base, target)
-    s = au.spectral_features(fixed, "signal", "sample_rate", window_ms, stride_ms, max_freq)
-    return s.select("clip_id", "intent", "frame_means")
 
-
-def fixed_signals(spark: SparkSession, base: str, target: int = 16000) -> DataFrame:
-    """Clips resampled to ``target``, trimmed and cut or padded to the uniform length."""
-    g = good_clips(spark, base)
+def fixed_signals(clips: DataFrame, target: int = 16000) -> DataFrame:
+    """Decodable clips resampled to ``target``, trimmed and cut or padded to one length."""
+    g = au.decode(clips.select("clip_id", "action", "object", "wav")).drop("wav").where("ok")
     L = uniform_length_value(g)
     rs = g.select("clip_id", intent_label().alias("intent"), F.lit(target).alias("sample_rate"),
                   F.when(F.col("sample_rate") == target, F.col("samples"))
@@ -124,54 +127,68 @@ def fixed_signals(spark: SparkSession, base: str, target: int = 16000) -> DataFr
     return t.select("clip_id", "intent", "sample_rate", au.fit_length("trimmed", L).alias("signal"))
 
 
-def intent_scores(feats: DataFrame, seed: int = 42, rebalance: bool = False) -> dict:
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.functions import array_to_vector
+def prepared_features(fixed: DataFrame, window_ms: float = 20, stride_ms: float = 10, max_freq: float = 8000) -> DataFrame:
+    """``clip_id, intent, levels``: band levels over time of signals of one rate and length."""
+    return fixed.select("clip_id", "intent", au.band_levels("signal", "sample_rate", window_ms, stride_ms, max_freq).alias("levels"))
 
-    from kiln.operators.encoding import sorted_levels
-    from kiln.operators.metrics import classification_metrics
-    from kiln.operators.rebalance import with_synthetic
-    from kiln.operators.sampling import stratified_split
 
-    levels = sorted_levels(feats, "intent")
-    d = feats.join(levels.select(F.col("level").alias("intent"), F.col("code").cast("double").alias("label")), "intent")
-    n_feat = d.select(F.size("frame_means")).first()[0]
-    cols = [f"f{i}" for i in range(n_feat)]
-    d = d.select("clip_id", "label", "intent", *[F.col("frame_means")[i].alias(c) for i, c in enumerate(cols)])
-    split = stratified_split(d, "clip_id", "label", 0.2, seed)
+def intent_predictions(feats: DataFrame, seed: int = 42, rebalance: bool = False):
+    """Fit on four fifths of each intent; the model, its training size, the intents and how often each test intent got which label."""
+    levels = fitted_levels(feats, ["intent"])["intent"]
+    cols = [f"f{i}" for i in range(len(feats.first()["levels"]))]
+    number = F.create_map(*[F.lit(v) for i, name in enumerate(levels) for v in (name, float(i))])
+    d = feats.select("clip_id", number[F.col("intent")].alias("label"), *[F.col("levels")[i].alias(c) for i, c in enumerate(cols)])
+    split = stratified_split(d, "clip_id", "label", 0.2, seed).persist()
     train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
+    n_train = train.count()
     if rebalance:
         train = with_synthetic(train, "clip_id", "label", cols, 5, seed)
-    train = train.select("label", array_to_vector(F.array(*cols)).alias("features"))
-    model = RandomForestClassifier(numTrees=100, maxDepth=12, seed=seed).fit(train)
-    pred = model.transform(test.select("label", array_to_vector(F.array(*cols)).alias("features")))
-    classes = [float(r.code) for r in levels.collect()]
-    m = classification_metrics(pred, "label", "prediction", classes)
-    m.update({"n_train": train.count(), "n_classes": len(classes), "model": model})
-    return m
+    vector = array_to_vector(F.array(*cols)).alias("features")
+    model = RandomForestClassifier(numTrees=200, maxDepth=12, seed=seed).fit(train.select("label", vector))
+    tested = model.transform(split.where(F.col("split") == "test").select("label", vector))
+    cells = confusion_counts(tested, "label", "prediction", [float(i) for i in range(len(levels))])
+    split.unpersist()
+    return model, n_train, levels, cells
 
 
 def speech_intent_classification(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from kiln.operators.stats import literal_rows
-    from kiln.plans.turbine_models import save_model
-    m = intent_scores(prepared_features(spark, base), seed)
-    save_model(spark, m["model"], "speech_intent")
-    row = (m["n_train"], m["n"], m["n_classes"], m["accuracy"], m["macro_f1"], m["weighted_f1"])
+    """Whole voice-command job: decode, level, describe and classify clips; one row of test scores."""
+    model, n_train, levels, cells = intent_predictions(prepared_features(fixed_signals(clips(spark, base))).persist(), seed)
+    save_model(spark, model, "speech_intent")
+    m = scores_from_counts(cells, [float(i) for i in range(len(levels))])
+    row = (n_train, m["n"], len(levels), m["accuracy"], m["macro_f1"], m["weighted_f1"])
     return literal_rows(spark, [row], "n_train bigint, n_test bigint, n_classes int, accuracy double, macro_f1 double, "
                                      "weighted_f1 double")
 
 
+def command_intent_report(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Test scores of every intent of the voice commands, and the intent it is mistaken for most."""
+    fixed = fixed_signals(read_table(spark, base, "command_clips"))
+    model, _, levels, cells = intent_predictions(prepared_features(fixed).persist(), seed)
+    save_model(spark, model, "command_intent")
+    scores = scores_from_counts(cells, [float(i) for i in range(len(levels))])["per_class"]
+    rows = []
+    for i, name in enumerate(levels):
+        wrong = [(-n, levels[int(p)]) for (a, p), n in cells.items() if a == i != p and n]
+        s = scores[float(i)]
+        rows.append((name, s["support"], s["precision"], s["recall"], s["f1"], min(wrong)[1] if wrong else None))
+    return literal_rows(spark, rows, "label string, support bigint, precision double, recall double, f1 double, mistaken_for string")
+
+
 def speech_feature_comparison(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
-    from kiln.operators.selection import run_parallel
-    from kiln.operators.stats import literal_rows
-    settings = [(w, s, f, r) for w in (20, 32) for s in (10, 16) for f in (4000, 8000) for r in (False, True)]
-    # decoding, resampling and trimming are shared by every setting: compute them once
-    fixed = fixed_signals(spark, base).persist()
-
-    def one(w, s, f, r):
-        m = intent_scores(prepared_features(spark, base, w, s, f, fixed=fixed).persist(), seed, r)
-        return (w, s, f, r, m["accuracy"], m["macro_f1"])
-    rows = run_parallel([lambda x=x: one(*x) for x in settings], 4)
+    """Test scores for each spectrogram setting, with and without synthetic clips of rare intents."""
+    fixed = fixed_signals(clips(spark, base)).persist()  # shared by all settings
+
+    def one(w, s, f):
+        feats, rows = prepared_features(fixed, w, s, f).persist(), []
+        for rebalanced in (False, True):
+            _, _, levels, cells = intent_predictions(feats, seed, rebalanced)
+            m = scores_from_counts(cells, [float(i) for i in range(len(levels))])
+            rows.append((w, s, f, rebalanced, m["accuracy"], m["macro_f1"]))
+        feats.unpersist()
+        return rows
+
+    settings = [(w, s, f) for w in (20, 32) for s in (10, 16) for f in (4000, 8000)]
+    rows = [r for part in run_parallel([lambda x=x: one(*x) for x in settings], 4) for r in part]
     return literal_rows(spark, rows, "window_ms int, stride_ms int, max_freq int, rebalanced boolean, accuracy double, "
                                      "macro_f1 double")

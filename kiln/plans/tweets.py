@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions import text as tx
-from kiln.functions.stemming import noun_lemma, porter_stem
+from kiln.functions.stemming import porter_stem
 from kiln.operators import text as corpus
 from kiln.operators.sampling import sample_rows
 from kiln.operators.stats import literal_rows, top_n
@@ -61,9 +61,22 @@ def tweet_stems(spark: SparkSession, base: str) -> DataFrame:
     return _map_vocabulary(tweet_tokens(spark, base), porter_stem, "stems")
 
 
+def lemmatize(docs: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
+    """``key, lemmas``: each of a document's ``tokens``, replaced once by the lemma of an entry whose form it equals.
+
+    Of several entries for a form the smallest lemma counts; other tokens stay as they are.
+    """
+    entries = dictionary.where("form is not null and lemma is not null").groupBy(F.col("form").alias("token")).agg(F.min("lemma").alias("lemma"))
+    known = docs.select(F.explode("tokens").alias("token")).distinct().join(entries, "token")
+    found = docs.select(key, F.explode(F.array_distinct("tokens")).alias("token")).join(known, "token")
+    pairs = found.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("token", "lemma"))).alias("_lemmas"))
+    return docs.join(pairs, key, "left").select(key, F.transform(
+        "tokens", lambda t: F.coalesce(F.try_element_at("_lemmas", t), t)).alias("lemmas"))
+
+
 def tweet_lemmas(spark: SparkSession, base: str) -> DataFrame:
-    """Singular noun forms of each tweet's tokens; words that are not plural nouns stay as they are."""
-    return _map_vocabulary(tweet_tokens(spark, base), noun_lemma, "lemmas")
+    """Each tweet's tokens with nouns in their base form, by the dictionary ``noun_lemmas``."""
+    return lemmatize(tweet_tokens(spark, base), "tweet_id", read_table(spark, base, "noun_lemmas"))
 
 
 def tweet_text_features(spark: SparkSession, base: str) -> DataFrame:

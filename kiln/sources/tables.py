@@ -10,6 +10,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def read_table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` under ``base``, a file or a folder that files are added to, as a stream."""
+    schema = read_table(spark, base, name).schema
+    files = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return files.option("pathGlobFilter", "*.parquet").parquet(f"{base.rstrip('/')}/{name}.parquet*")
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",") -> DataFrame:
     """CSV with a header row; a fixed ``schema`` avoids the extra inference pass."""
     r = spark.read.option("header", True).option("escape", '"').option("sep", sep)
