@@ -168,6 +168,25 @@ def test_sketches_estimate_likeness_and_licences_are_placed(spark):
     assert got[3]["places"] == got[4]["places"] == [] and got[4]["n_words"] == 1
 
 
+def test_sketches_of_short_texts_give_the_exact_likeness(spark):
+    pick = random.Random(5)
+    texts = [" ".join(pick.choices("abcdefghij", k=n)) for n in (1, 4, 6, 9, 12, 15, 20, 40, 60)]
+    rows = [(i, t, t[:len(t) * 3 // 4] + " end") for i, t in enumerate(texts)]
+    shingles = lambda t: {tuple(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))}
+    pairs = spark.createDataFrame(rows, "doc_id int, text string, edited_text string").selectExpr("*", "repeat(concat(text, ' '), 2) next_text")
+    got = by_id(scaled_sketch.version_likeness(pairs))
+    for i, text, edited in rows:
+        for other, name in ((edited, "near_edited"), (f"{text} {text}", "near_next")):
+            a, b = shingles(text), shingles(other)
+            assert got[i][name] == pytest.approx(len(a & b) / len(a | b), abs=1e-12 if len(b) <= 64 else 0.1)
+    long = " ".join(map(str, range(3000)))
+    sizes = spark.createDataFrame([(long, "1 2 3 4 5 6", " ".join(map(str, range(300))))], "text string, few string, part string")
+    for name in ("text", "few", "part"):
+        sizes = scaled_sketch.with_sketch(sizes, name, f"of_{name}")
+    few, part, whole = sizes.select(scaled_sketch.containment("of_few", "of_text"), scaled_sketch.containment("of_part", "of_text"), scaled_sketch.likeness("of_part", "of_text")).first()
+    assert few in (None, 1) and part == 1 and abs(whole - 0.1) < 0.05
+
+
 def test_revisits_get_the_latest_earlier_response(spark):
     # Made-up archive records.
     rows = [(1, "http://A.example/p?b=1&a=2", 10, "response", {"ETag": '"1"', "Content-Length": "5"}, "one"), (2, "https://a.example:443/p?a=2&b=1#x", 20, "response", {"ETag": '"2"', "Content-Length": "3"}, "two"),
