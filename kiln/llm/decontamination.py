@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import defaultdict
 from functools import cached_property
@@ -211,3 +212,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, c
     """``docs`` without the documents that benchmark passages cover to ``coverage_percent`` or more; the rest is unchanged."""
     name = free_name(docs, "passages")
     return find_passages(docs, benchmark, window, name).where(~is_contaminated(name, coverage_percent)).select(*docs.columns)
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the given spans of its normalised words (end excluded); all characters outside them stay."""
+    raw = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in re.finditer(rb"[^ ]+", raw.translate(_NORMALISED))]
+    kept, at = [], 0
+    for start, end in sorted(spans):
+        kept.append(raw[at:places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, span_words: int = 50, coverage_percent: int = 5) -> DataFrame:
+    """``docs`` with benchmark passages cut out of ``text``; no document is dropped.
+
+    A span of passages is cut if it has at least ``span_words`` words. All spans of a document are cut if together they cover
+    ``coverage_percent`` of its words or more. Other texts are unchanged.
+    """
+    @F.pandas_udf("string")
+    def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([without_words(t, [(s["start"], s["end"]) for s in cut]) if len(cut) else t for t, cut in zip(texts, spans)], dtype=object)
+
+    name = free_name(docs, "passages")
+    spans = F.col(f"{name}.spans")
+    cut = F.when(is_contaminated(name, coverage_percent), spans).otherwise(F.filter(spans, lambda s: s["end"] - s["start"] >= span_words))
+    return find_passages(docs, benchmark, window, name).withColumn("text", without_spans("text", cut)).select(*docs.columns)

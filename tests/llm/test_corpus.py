@@ -168,6 +168,15 @@ def test_sketches_estimate_likeness_and_licences_are_placed(spark):
     assert got[3]["places"] == got[4]["places"] == [] and got[4]["n_words"] == 1
 
 
+def test_passages_are_cut_out_beyond_a_length_or_coverage(spark):
+    say = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    benchmark = spark.createDataFrame([("a", say("a", 13)), ("b", say("b", 60)), ("c", None)], "item_id string, text string")
+    short, long = say("A", 13).replace(" ", ", "), say("b", 60)
+    rows = [(1, f"É (x) {short}! Then é."), (2, f"{say('x', 900)} {short}. {say('y', 900)}"), (3, f"{say('x', 900)}: {long}; then {short}? {say('y', 900)}"), (4, short), (5, None), (6, "")]
+    got = {i: r["text"] for i, r in by_id(decontamination.remove_passages(frame(spark, rows), benchmark)).items()}
+    assert got == {1: "É (x) ! Then é.", 2: rows[1][1], 3: f"{say('x', 900)}: ; then {short}? {say('y', 900)}", 4: "", 5: None, 6: ""}
+
+
 def test_sketches_of_short_texts_give_the_exact_likeness(spark):
     pick = random.Random(5)
     texts = [" ".join(pick.choices("abcdefghij", k=n)) for n in (1, 4, 6, 9, 12, 15, 20, 40, 60)]
