@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kiln.llm import chunked_bpe, decontamination, licenses, packing, pseudonyms, repeats, simhash, toxicity
+from kiln.llm import chunked_bpe, decontamination, licenses, packing, pseudonyms, quality, repeats, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def licence_report(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.col("n_words").cast("bigint").alias("n_words"), F.size(phrases).cast("bigint").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), names(phrases).alias("base_labels"),
         names(F.col("places")).alias("labels"), F.coalesce(F.array_max(F.transform("places", lambda p: p["cover"])), F.lit(0.0)).alias("score"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Length, symbols and repeats of each document, and whether it is kept after comparison with its language."""
+    return quality.judge(_table(spark, base, "documents"))
