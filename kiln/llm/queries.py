@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kiln.llm import chunked_bpe, decontamination, licenses, packing, pseudonyms, quality, repeats, simhash, toxicity
+from kiln.llm import chunked_bpe, decontamination, licenses, packing, pseudonyms, quality, ranking, repeats, simhash, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def licence_report(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Length, symbols and repeats of each document, and whether it is kept after comparison with its language."""
     return quality.judge(_table(spark, base, "documents"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return ranking.rank_documents(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
