@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from kiln.llm.tokens import ID_TYPE, TextEncoder, sliced
+from kiln.llm.workers import kept
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROLLED = 8  # bytes in the rolling window
+_ROWS_AT_ONCE = 500
+_ENCODED = StructType().add("token_ids", ArrayType(IntegerType())).add("decoded_text", StringType())
 
 
 class ChunkedCodec:
@@ -23,7 +29,7 @@ class ChunkedCodec:
     """
 
     def __init__(self, path: str, rarity: int = 7, most_chunk_bytes: int = 16_000_000):
-        self.encoder = TextEncoder(path, spaces_kept=False)
+        self.encoder = TextEncoder(path, spaces_kept=False, most_words=150_000)
         self.rarity, self.most = np.uint64(64 - rarity), most_chunk_bytes
         self.chunks: dict[bytes, bytes] = {}
         self.held = 0
@@ -95,33 +101,9 @@ class ChunkedCodec:
         return self.encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
-_codecs: dict[str, ChunkedCodec] = {}
-
-
 def codec(path: str) -> ChunkedCodec:
     """The codec of a worker process, which keeps its chunks from task to task."""
-    if path not in _codecs:
-        _codecs.clear()
-        _codecs[path] = ChunkedCodec(path)
-    return _codecs[path]
-
-
-def token_ids(tokenizer: str, text: str = "text") -> Column:
-    """Ids of each row's whole text, as ``array<int>``; an empty array for null."""
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.astype(np.int32) for ids in codec(tokenizer).encode(list(texts))])
-
-    return encoded(text)
-
-
-def decoded_text(tokenizer: str, ids: str) -> Column:
-    """The text of each row's ids; an empty text for null."""
-    @F.pandas_udf("string")
-    def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series([codec(tokenizer).decode(np.asarray(r if r is not None else [], np.int64)) for r in rows], dtype="object")
-
-    return decoded(ids)
+    return kept(("chunks", path), lambda: ChunkedCodec(path))
 
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -144,6 +126,22 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with ``token_ids`` and, in place of ``text``, the text that these decode to."""
-    ids = docs.drop("token_ids").withColumn("token_ids", token_ids(tokenizer))
-    return ids.withColumn("text", decoded_text(tokenizer, "token_ids"))
+    """``docs`` with ``token_ids`` and ``decoded_text``, the text that these stand for; columns of these names are replaced.
+
+    All other columns stay as they are, the original ``text`` too. A null text has no ids and an empty decoded text.
+    """
+    rest = docs.drop("token_ids", "decoded_text")
+    schema = StructType([*rest.schema, *_ENCODED])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(tokenizer)
+        for batch in batches:
+            for at in range(0, batch.num_rows, _ROWS_AT_ONCE):  # small parts keep little outside of Arrow's own memory
+                part = batch.slice(at, _ROWS_AT_ONCE)
+                ids = own.encode(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(own.decode, ids), part.schema.field("text").type)],
+                    [*part.schema.names, *_ENCODED.names])
+            pa.default_memory_pool().release_unused()  # else the worker holds several times what a part needs
+
+    return rest.mapInArrow(encoded, schema)

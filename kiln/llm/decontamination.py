@@ -13,6 +13,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kiln.llm.storage import free_name, written
+from kiln.llm.workers import kept
 
 #: A-Z become a-z, other ASCII characters but letters and digits become spaces.
 _NORMALISED = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -151,19 +152,13 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-_automata: dict[str, ItemAutomaton] = {}
-
-
 def _search_block(items: Broadcast, window: int):
     """A column function that adds what one block of items finds to what earlier blocks found."""
     block = uuid.uuid4().hex
 
     @F.pandas_udf(FOUND)
     def found(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
-        if block not in _automata:  # one automaton in a worker's memory at a time
-            _automata.clear()
-            _automata[block] = ItemAutomaton(items.value, window)
-        automaton, rows = _automata[block], []
+        automaton, rows = kept(block, lambda: ItemAutomaton(items.value, window)), []
         for text, spans, names in zip(texts, before["spans"], before["items"]):
             n, new_spans, new_items = automaton.search(text)
             if len(names):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from kiln.llm.storage import fresh_path, written
 from kiln.llm.tokens import ID_TYPE, TextEncoder
+from kiln.llm.workers import kept
 
 MARK = 0x4B4E454C4F544B31
 BLOCK_IDS = 1 << 16
@@ -123,9 +124,6 @@ class TokenFile:
         self.file.close()
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Write the ids of all texts, ``end_id`` after each, to token files in ascending ``doc_id`` order.
 
@@ -139,10 +137,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     system.create_dir(own, recursive=True)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if tokenizer not in _encoders:
-            _encoders.clear()
-            _encoders[tokenizer] = TextEncoder(tokenizer, spaces_kept=True, most_words=900_000)
-        encoder, out, end = _encoders[tokenizer], None, np.array([end_id], ID_TYPE).tobytes()
+        encoder = kept(("words", tokenizer), lambda: TextEncoder(tokenizer, spaces_kept=True, most_words=900_000))
+        out, end = None, np.array([end_id], ID_TYPE).tobytes()
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].astype(object), encoder.encode(list(batch["text"]))):
                 if out is None:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 
-def sliced(texts: Iterable[str | None], most_chars: int = 4_000_000) -> Iterator[list[str | None]]:
+def sliced(texts: Iterable[str | None], most_chars: int = 1_000_000) -> Iterator[list[str | None]]:
     """Consecutive texts in lists of about ``most_chars`` characters."""
     part, size = [], 0
     for text in texts:

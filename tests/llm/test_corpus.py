@@ -105,7 +105,7 @@ def test_token_ids_match_the_library(spark, tmp_path):
     got = by_id(chunked_bpe.encode_documents(frame(spark, rows), path))
     for i, text in rows:
         ids = own.encode(text or "", add_special_tokens=False).ids
-        assert got[i]["token_ids"] == ids and got[i]["text"] == own.decode(ids, skip_special_tokens=False)
+        assert got[i]["token_ids"] == ids and got[i]["decoded_text"] == own.decode(ids, skip_special_tokens=False) and got[i]["text"] == text
     path, start = f"{TOKENIZERS}/byte_bpe_50k.json", 0
     own = Tokenizer.from_file(path)
     got = by_id(packing.read_token_files(packing.write_token_files(frame(spark, rows), path, 2, f"{tmp_path}/tokens")))
