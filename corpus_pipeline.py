@@ -34,7 +34,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of each document, and the text they stand for."""
+    """Add each document's token ids and the text they stand for."""
     return chunked_bpe.encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
