@@ -53,3 +53,8 @@ def nan_to_null(c: Column | str) -> Column:
 
 def round_half_even(c: Column | str, places: int) -> Column:
     return F.bround(F.col(c) if isinstance(c, str) else c, places)
+
+
+def percent_text(share: Column | str, digits: int = 2) -> Column:
+    """A share as text in percent, such as ``-3.10%``."""
+    return F.format_string(f"%.{digits}f%%", 100 * (F.col(share) if isinstance(share, str) else share))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiln.operators import encoding as enc
 from kiln.operators import profiling as prof
 from kiln.operators.sampling import random_split
-from kiln.operators.stats import quantile_columns, top_n
+from kiln.operators.stats import exact_quantiles, literal_rows, quantile_columns, top_n
 from kiln.sources.tables import read_table
 
 CATEGORIES = ["experience_level", "employment_type", "job_title", "employee_residence", "work_models",
@@ -106,6 +106,35 @@ def salary_box_by_level(spark: SparkSession, base: str) -> DataFrame:
     return box_stats(salaries(spark, base), "experience_level", "salary_in_usd")
 
 
+def letter_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Ever wider quantile boxes per group, each leaving half the tail of the one before outside: ``depth, tail_share, lower, upper, outside``.
+
+    The deepest box still leaves about eight rows on each side; a small group has the quartile box only. Quantiles are exact.
+    Rows without ``value`` don't count; null is a group like any other.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("x")).agg(F.count("*").alias("n")).persist()
+    sizes = counts.groupBy(group).agg(F.sum("n").alias("rows")).withColumn(
+        "depths", F.greatest(F.lit(1), F.length(F.bin("rows")) - 4))  # the binary digits give the whole logarithm
+    most = sizes.agg(F.max("depths")).first()[0] or 0
+    if not most:
+        return literal_rows(df.sparkSession, [], f"{group} string, depth int, tail_share double, lower double, upper double, outside bigint")
+    shares = [0.5 ** (d + 1) for d in range(1, most + 1)]
+    named = df.select(F.struct(group).alias("of"), value)  # a struct is never null, so that the null group joins
+    q = exact_quantiles(named, value, [p for s in shares for p in (s, 1 - s)], ["of"])
+    tail = F.least("p", 1 - F.col("p"))
+    boxes = q.groupBy("of", tail.alias("tail_share")).agg(F.min("q").alias("lower"), F.max("q").alias("upper")).withColumn(
+        "depth", F.round(-F.log2("tail_share") - 1).cast("int")).join(sizes.select(F.struct(group).alias("of"), "depths"), "of").where("depth <= depths")
+    met = counts.select(F.struct(group).alias("of"), "x", "n").join(F.broadcast(boxes), "of")
+    outside = F.sum(F.when((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper")), F.col("n")).otherwise(0))
+    return met.groupBy("of", "depth", "tail_share", "lower", "upper").agg(outside.alias("outside")).select(
+        f"of.{group}", "depth", "tail_share", "lower", "upper", "outside")
+
+
+def salary_letter_values(spark: SparkSession, base: str) -> DataFrame:
+    """Tails of US-dollar salaries per experience level."""
+    return letter_values(salaries(spark, base), "experience_level", "salary_in_usd")
+
+
 def salary_top_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     top = top_n(salaries(spark, base), [-F.col("salary_in_usd"), F.col("row_id")], n)
     return top.select("rank", "row_id", "job_title", "experience_level", "salary_in_usd")
@@ -190,3 +219,14 @@ select (row_number() over (order by salary_in_usd desc, row_id))::int as rank, r
        experience_level, salary_in_usd
 from salaries order by salary_in_usd desc, row_id limit 10
 """
+
+SALARY_LETTER_VALUES_SQL = """
+with n as (select experience_level, greatest(1, floor(log2(count(*)))::int - 3) as depths from salaries group by 1),
+d as (select experience_level, unnest(range(1, depths + 1))::int as depth from n),
+b as (select d.experience_level, depth, pow(0.5, depth + 1) as tail_share,
+        list_sort(list(salary_in_usd::double)) as v from d join salaries s on s.experience_level = d.experience_level group by 1, 2),
+q as (select *, tail_share * (len(v) - 1) as lo, (1 - tail_share) * (len(v) - 1) as hi from b),
+r as (select *, v[floor(lo)::int + 1] + (lo - floor(lo)) * (v[ceil(lo)::int + 1] - v[floor(lo)::int + 1]) as lower,
+        v[floor(hi)::int + 1] + (hi - floor(hi)) * (v[ceil(hi)::int + 1] - v[floor(hi)::int + 1]) as upper from q)
+select experience_level, depth, tail_share, lower, upper, len(list_filter(v, lambda x: x < lower or x > upper)) as outside from r
+"""

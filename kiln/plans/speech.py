@@ -18,6 +18,7 @@ from kiln.operators.selection import run_parallel
 from kiln.operators.stats import exact_quantiles, literal_rows
 from kiln.plans.turbine_models import save_model
 from kiln.session import shared_dir
+from kiln.sources.audio import read_clip_files
 from kiln.sources.tables import read_table
 
 
@@ -116,6 +117,26 @@ def clip_spectrograms(spark: SparkSession, base: str, window_ms: float = 20, str
     return spark.read.parquet(path)
 
 
+def clips_of_manifest(manifest: DataFrame, folder: str) -> DataFrame:
+    """Audio for each entry of a manifest (``clip_id, path, speaker_id, action, object``), read from files below ``folder``.
+
+    ``found`` tells whether the file exists and ``ok`` whether it could be decoded, so that missing and damaged files are
+    reported and no entry is lost. Each file is decoded once, however many entries name it; a file that none names adds nothing.
+    """
+    entries = manifest.select("clip_id", "path", "speaker_id", intent_label().alias("label"))
+    files = read_clip_files(manifest.sparkSession, folder).join(entries.select(F.col("path").alias("file")).distinct(), "file", "left_semi")
+    audio = au.decode(files).drop("wav")
+    return entries.join(audio, F.col("path") == F.col("file"), "left").select(
+        "clip_id", "speaker_id", "label", F.col("file").isNotNull().alias("found"), F.coalesce("ok", F.lit(False)).alias("ok"),
+        "sample_rate", "n_samples", "samples")
+
+
+def manifest_report(clips: DataFrame) -> DataFrame:
+    """How many entries have whole, damaged and missing files."""
+    state = F.when(~F.col("found"), "missing").when(~F.col("ok"), "damaged").otherwise("whole")
+    return clips.groupBy(state.alias("file")).agg(F.count("*").alias("entries"))
+
+
 def fixed_signals(clips: DataFrame, target: int = 16000) -> DataFrame:
     """Decodable clips resampled to ``target``, trimmed and cut or padded to one length."""
     g = au.decode(clips.select("clip_id", "action", "object", "wav")).drop("wav").where("ok")

@@ -1,4 +1,4 @@
-"""Clip sources: WAV bytes stored in a table, or files in a folder named by a manifest."""
+"""Clip files: WAV files in a folder, named by a manifest."""
 
 from __future__ import annotations
 
@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_clip_files(spark: SparkSession, manifest: DataFrame, folder: str, path_col: str = "path") -> DataFrame:
-    """Join a manifest (one row per clip with a relative ``path``) to the WAV files under ``folder``.
-
-    The binary-file source reads the bytes on executors; the join is on the file path,
-    so only clips named in the manifest are kept.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select(F.col("path").alias("_full"), F.col("content").alias("wav")))
-    root = folder.rstrip("/")
-    files = files.withColumn("_rel", F.regexp_replace("_full", r"^.*?" + root.replace(".", r"\.") + "/", ""))
-    return manifest.drop("wav").join(files, manifest[path_col] == files["_rel"], "left").drop("_full", "_rel")
+def read_clip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, wav``: path below ``folder`` and bytes of every file in it and its sub-folders, read on the executors."""
+    root = folder.removeprefix("file://").rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.expr("path").substr(F.locate(root, F.col("path")) + len(root), F.length("path")).alias("file"), F.col("content").alias("wav"))

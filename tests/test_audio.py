@@ -4,6 +4,7 @@ import wave
 import numpy as np
 
 from kiln.functions.audio import decode_wav, log_spectrogram, resample, trim_bounds
+from kiln.plans.speech import clips_of_manifest, manifest_report
 
 
 def _wav(samples, rate=16000):
@@ -55,3 +56,22 @@ def test_clip_queries_on_table(spark, small):
     assert len({len(r.signal) for r in uni}) == 1
     dec = {r.clip_id: r for r in speech.clip_decode(spark, small).collect()}
     assert all(dec[c].n_samples == n for c, n in lens.items())
+
+
+def test_short_clips_have_all_bins_and_no_frames():
+    assert log_spectrogram(np.ones(10), 16000).shape == (len(log_spectrogram(np.ones(400), 16000)), 0) == (161, 0)
+
+
+def test_clips_of_a_manifest(spark, tmp_path):
+    # Made-up clips; one file is cut inside its header.
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "x.wav").write_bytes(_wav([1, 2, 3]))
+    (tmp_path / "cut.wav").write_bytes(_wav([1, 2, 3])[:30])
+    (tmp_path / "unnamed.wav").write_bytes(_wav([4]))
+    rows = [(1, "a b/x.wav"), (2, "a b/x.wav"), (3, "cut.wav"), (4, "none.wav"), (5, None), (6, "x.wav")]
+    manifest = spark.createDataFrame([(i, p, "s", "go", "none") for i, p in rows], "clip_id bigint, path string, speaker_id string, action string, object string")
+    clips = clips_of_manifest(manifest, str(tmp_path))
+    got = {r["clip_id"]: (r["found"], r["ok"], r["sample_rate"], r["samples"]) for r in clips.collect()}
+    whole, missing = (True, True, 16000, [1.0, 2.0, 3.0]), (False, False, None, None)
+    assert got == {1: whole, 2: whole, 3: (True, False, None, None), 4: missing, 5: missing, 6: missing}
+    assert {r["file"]: r["entries"] for r in manifest_report(clips).collect()} == {"whole": 2, "damaged": 1, "missing": 3}
