@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators.metrics import classification_metrics, regression_metrics
 from kiln.operators.models import fit_model
+from kiln.session import short_plan
 
 
 def run_parallel(tasks: Sequence[Callable], parallelism: int = 4) -> list:
@@ -60,7 +61,7 @@ def sample_settings(spec: dict, n: int, seed: int) -> list[dict]:
 def cv_scores(kind: str, name: str, data: DataFrame, fold_col: str, k: int, features, label: str, key: str,
               settings: list[dict], score: str, classes=(0.0, 1.0), positive=1.0, parallelism: int = 4) -> list[dict]:
     """Mean and population std of ``score`` over k folds for every setting."""
-    data = data.persist()
+    data = short_plan(data).persist()
     tasks = []
     for s in settings:
         for f in range(k):

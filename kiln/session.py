@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "kiln", shuffle_partitions: int | None = None,
@@ -68,5 +68,15 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def short_plan(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder and read from there.
+
+    Iterative fits run hundreds of small jobs, and each ships the plan behind its input to every task. After many joins and caches that
+    takes far longer than the job itself; the files also outlive a lost executor.
+    """
+    shared_dir(df.sparkSession, "")  # names the checkpoint folder in a local session
+    return df.checkpoint()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
