@@ -90,12 +90,12 @@ class TextEncoder:
                 del parts[i][0]
         else:
             heads = {}
-        missing = set().union(*filter(None, parts)) - self.words.keys()
+        missing = set().union(*filter(None, parts)).difference(self.words)
         if len(self.words) + len(missing) > self.most_words:
             self.words.clear()
             missing = set().union(*filter(None, parts))
         marked = [w for w in missing if _MARKED_WORD.fullmatch(w)]  # the mark is a pre-token of its own
-        new = list(missing.difference(marked).union(w[:-1] for w in marked) - self.words.keys())
+        new = list(missing.difference(marked).union(w[:-1] for w in marked).difference(self.words))
         self.words.update(zip(new, self.encode_whole([self.prefix + w for w in new])))
         self.words.update((w, self.words[w[:-1]] + self.marks[w[-1]]) for w in marked)
         known = self.words.__getitem__
