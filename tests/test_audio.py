@@ -2,8 +2,10 @@ import io
 import wave
 
 import numpy as np
+import pandas as pd
 
 from kiln.functions.audio import decode_wav, log_spectrogram, resample, trim_bounds
+from kiln.operators.audio import CLIPS_AT_ONCE, decode_wav_udf, spectral_udf
 from kiln.plans.speech import clips_of_manifest, manifest_report
 
 
@@ -75,3 +77,13 @@ def test_clips_of_a_manifest(spark, tmp_path):
     whole, missing = (True, True, 16000, [1.0, 2.0, 3.0]), (False, False, None, None)
     assert got == {1: whole, 2: whole, 3: (True, False, None, None), 4: missing, 5: missing, 6: missing}
     assert {r["file"]: r["entries"] for r in manifest_report(clips).collect()} == {"whole": 2, "damaged": 1, "missing": 3}
+
+
+def test_workers_hold_the_results_of_a_few_clips():
+    n = 2 * CLIPS_AT_ONCE + 1
+    decoded = list(decode_wav_udf.func(iter([pd.Series([_wav([i] * 400) for i in range(n)])])))
+    assert [len(part) for part in decoded] == [CLIPS_AT_ONCE, CLIPS_AT_ONCE, 1]
+    whole = pd.concat(decoded)
+    assert [x[0] for x in whole["samples"]] == list(range(n))
+    described = list(spectral_udf(20, 10, 8000, full=True).func(iter([(whole["samples"], whole["sample_rate"])])))
+    assert [len(part) for part in described] == [CLIPS_AT_ONCE, CLIPS_AT_ONCE, 1]
