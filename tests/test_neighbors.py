@@ -1,6 +1,6 @@
 import numpy as np
 
-from kiln.operators.neighbors import knn_join
+from kiln.operators.neighbors import _nearest, knn_join
 
 
 def _brute(X, ids, k, exclude_self, null_aware=False):
@@ -67,3 +67,18 @@ def test_knn_counts_repeated_rows_and_bounds_a_shared_point(spark):
     for q in (1, 2):
         assert [r.id for r in sorted((r for r in got if r.q == q), key=lambda r: r["rank"])] == [0] * 5 + [1] * 2
     assert {r.q for r in got} == {1, 2} and all(r.y == r.id for r in got)
+
+
+def test_knn_values_survive_many_boxes(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(float, x), None if i % 3 else float(i)) for i, x in enumerate(rng.normal(size=(300, 2)))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, y double")
+    got = knn_join(df, df.withColumnRenamed("id", "near"), "id", "near", ["a", "b"], 20, carry="y", rows_per_box=30).collect()
+    assert len(got) == 6000 and all(r.y == (None if r.near % 3 else r.near) for r in got)
+
+
+def test_rows_beyond_the_known_reach_are_not_returned():
+    x = np.arange(10.0)[:, None]
+    reach = np.array([1.0, np.inf])
+    found = [(int(a), int(b)) for i, j, _ in _nearest(np.array([[4.0], [4.0]]), x, reach, 4, False) for a, b in zip(i, j)]
+    assert found == [(0, 4), (0, 3), (0, 5), (1, 4), (1, 3), (1, 5), (1, 2)]
