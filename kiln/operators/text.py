@@ -65,6 +65,24 @@ def ngram_vocabulary(tf: DataFrame, n_docs: int, min_df: int = 5, max_df: float
                      max_features: int | None = 10000) -> DataFrame:
     """Terms with document frequency in [min_df, max_df * n_docs], the max_features most frequent kept."""
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("total_count"))
+    return frequent_terms(stats, n_docs, min_df, max_df, max_features)
+
+
+def term_totals(docs: DataFrame, terms: str) -> DataFrame:
+    """``term, doc_freq, total_count`` of documents that are one row each.
+
+    A document's terms are sorted within its row, where the first of equal ones counts for the document. So only terms are grouped,
+    not every pair of document and term.
+    """
+    inorder = docs.select(F.sort_array(terms).alias("_t"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("_t"))
+    each = inorder.select(F.explode(F.arrays_zip(F.col("_t").alias("term"), before.alias("before"))).alias("_e")).select("_e.*")
+    first = F.count_if(F.col("before").isNull() | (F.col("before") != F.col("term")))
+    return each.where(F.col("term").isNotNull()).groupBy("term").agg(first.alias("doc_freq"), F.count(F.lit(1)).alias("total_count"))
+
+
+def frequent_terms(stats: DataFrame, n_docs: int, min_df: int, max_df: float, max_features: int | None) -> DataFrame:
+    """Rows of ``term, doc_freq, total_count`` within the bounds of ``ngram_vocabulary``."""
     stats = stats.where((F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= max_df * n_docs))
     if max_features:
         stats = stats.orderBy(F.col("total_count").desc(), "term").limit(max_features)

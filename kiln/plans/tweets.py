@@ -154,17 +154,18 @@ def user_dominant_sentiment(spark: SparkSession, base: str) -> DataFrame:
                        F.col("total_rows").cast("long"))
 
 
-def tweet_docs(spark: SparkSession, base: str, n_min: int = 1, n_max: int = 2) -> DataFrame:
-    d = distinct_tweets(spark, base).select("tweet_id", tx.vectorizer_tokens(tx.clean_tweet("text")).alias("tokens"))
+def tweet_docs(spark: SparkSession, base: str, n_min: int = 1, n_max: int = 2, tweets_a_task: int = 25_000) -> DataFrame:
+    """``tweet_id, terms`` of distinct tweets. A tweet has far more terms than words, so a task gets ``tweets_a_task`` or so, whatever the table's size."""
+    t = tweets(spark, base)
+    d = t.repartition(t.count() // tweets_a_task + 1, "tweet_id").dropDuplicates(["tweet_id"]).select("tweet_id", tx.vectorizer_tokens(tx.clean_tweet("text")).alias("tokens"))
     return d.select("tweet_id", tx.ngrams(F.col("tokens"), n_min, n_max).alias("terms"))
 
 
 def tweet_ngram_counts(spark: SparkSession, base: str, n_min: int = 1, n_max: int = 2, min_df: int = 5,
                        max_df: float = 0.9, max_features: int = 10000) -> DataFrame:
     docs = tweet_docs(spark, base, n_min, n_max)
-    n_docs = docs.count()
-    tf = corpus.term_counts(docs, "tweet_id", "terms")
-    return corpus.ngram_vocabulary(tf, n_docs, min_df, max_df, max_features)
+    n_docs = distinct_tweets(spark, base).count()
+    return corpus.frequent_terms(corpus.term_totals(docs, "terms"), n_docs, min_df, max_df, max_features)
 
 
 def tweet_tfidf(spark: SparkSession, base: str, sublinear: bool = False, n_min: int = 1, n_max: int = 2,

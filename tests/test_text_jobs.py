@@ -1,5 +1,6 @@
+from kiln.operators.text import term_totals
 from kiln.plans.text_models import Vectorizer
-from kiln.plans.tweets import lemmatize
+from kiln.plans.tweets import lemmatize, tweet_docs
 
 
 def test_lemmas_replace_exact_forms_once(spark):
@@ -17,3 +18,18 @@ def test_term_weights_have_unit_length_and_favour_rare_terms(spark):
     vector = words.transform(docs.where("id = 0")).first()["features"]
     weights = dict(zip((words.words.vocabulary[i] for i in vector.indices), vector.values))
     assert weights["rare"] > weights["common"] > 0 and abs(vector.norm(2) - 1) < 1e-12
+
+
+def test_term_totals_group_terms_only(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b", "a b"]), (2, ["b"]), (3, []), (4, None)], "id long, terms array<string>")
+    totals = term_totals(docs, "terms")
+    assert {tuple(r) for r in totals.collect()} == {("a", 1, 1), ("b", 2, 3), ("a b", 1, 1)}
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_tasks_get_few_tweets_of_any_table(spark, tmp_path):
+    # Made-up tweets, each stored twice.
+    rows = [(i % 50, f"word{i % 50} again") for i in range(100)]
+    spark.createDataFrame(rows, "tweet_id long, text string").write.parquet(f"{tmp_path}/tweets.parquet")
+    docs = tweet_docs(spark, str(tmp_path), tweets_a_task=10)
+    assert docs.count() == 50 and docs.rdd.getNumPartitions() == 11
