@@ -1,6 +1,18 @@
 """Neighbour searches, fits and plans that several settings share, on made-up rows."""
 
 from kiln.operators.rebalance import minority_neighbours, smote
+from kiln.plans import turbine_models
+
+
+def test_one_search_fills_nulls_for_every_k(spark, monkeypatch):
+    rows = [(i, None if i % 5 == 0 else float(i * i % 17), float(i % 7)) for i in range(40)]
+    df = spark.createDataFrame(rows, "reading_id long, a double, b double")
+    alone = {k: sorted(turbine_models.knn_fill(df, df, ["a", "b"], k).collect()) for k in (1, 3)}
+    searches, join = [], turbine_models.knn_join
+    monkeypatch.setattr(turbine_models, "knn_join", lambda *a, **b: searches.append(a) or join(*a, **b))
+    shared = turbine_models.knn_fills(df, df, ["a", "b"], (1, 3))
+    assert len(searches) == 1 and {k: sorted(d.collect()) for k, d in shared.items()} == alone
+    assert alone[1] != alone[3] and all(r["a"] is not None for r in alone[1])
 
 
 def test_synthetic_rows_from_neighbours_found_before(spark):
