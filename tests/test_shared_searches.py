@@ -20,3 +20,18 @@ def test_synthetic_rows_from_neighbours_found_before(spark):
     near = minority_neighbours(df.where("y = 1"), "id", ["a", "b"], 5)
     want = smote(df, "id", "y", ["a", "b"], k=2).collect()
     assert len(want) == 30 and sorted(smote(df, "id", "y", ["a", "b"], k=2, near=near).collect()) == sorted(want)
+
+
+def test_compared_models_do_not_carry_the_plan_of_the_split(spark, tmp_path, monkeypatch, capsys):
+    rows = [(i, *[float(i * p % 13) for p in range(1, 11)], str(i % 9)) for i in range(50)]
+    spark.createDataFrame(rows, ["reading_id", *turbine_models.NOX_FEATURES, "nox"]).write.parquet(f"{tmp_path}/turbine_readings.parquet")
+    trained = []
+
+    def scores(kind, name, train, *rest):
+        trained.append(train)
+        return {"model": name, "r2": 0.0, "mse": 0.0, "mae": 0.0, "fit_seconds": 1.0, "predict_seconds": 1.0}
+
+    monkeypatch.setattr(turbine_models, "evaluate", scores)
+    assert turbine_models.turbine_model_comparison(spark, str(tmp_path)).count() == 6
+    trained[0].explain()
+    assert "Scan parquet" not in capsys.readouterr().out
