@@ -1,7 +1,9 @@
 """Neighbour searches, fits and plans that several settings share, on made-up rows."""
 
+from kiln.operators import selection
+from kiln.operators.models import fit_model
 from kiln.operators.rebalance import minority_neighbours, smote
-from kiln.plans import turbine_models
+from kiln.plans import salary_models, turbine_models
 
 
 def test_one_search_fills_nulls_for_every_k(spark, monkeypatch):
@@ -22,6 +24,17 @@ def test_synthetic_rows_from_neighbours_found_before(spark):
     assert len(want) == 30 and sorted(smote(df, "id", "y", ["a", "b"], k=2, near=near).collect()) == sorted(want)
 
 
+def test_salary_grid_fits_one_forest_a_fold_and_leaf_size(spark, tmp_path, monkeypatch):
+    rows = [(i, 2020 + i % 3, *[f"{c}{i % m}" for c, m in zip("abcdefgh", (2, 3, 4, 5, 2, 3, 4, 5))], 1000 * (i % 7)) for i in range(60)]
+    names = (salary_models.CATEGORIES + [f"other_{i}" for i in range(8)])[:8]
+    spark.createDataFrame(rows, ["row_id", "work_year", *names, "salary_in_usd"]).write.parquet(f"{tmp_path}/salaries.parquet")
+    fits = []
+    monkeypatch.setattr(selection, "fit_model", lambda *a, **b: fits.append(b) or fit_model(*a, **b | {"trees": 3}))  # small ones do here
+    monkeypatch.setattr(salary_models, "fit_model", lambda *a, **b: fit_model(*a, **b | {"trees": 3}))
+    assert salary_models.salary_grid_search(spark, str(tmp_path), folds=2).count() == 18
+    assert [f["trees"] for f in fits] == [200] * 4
+
+
 def test_compared_models_do_not_carry_the_plan_of_the_split(spark, tmp_path, monkeypatch, capsys):
     rows = [(i, *[float(i * p % 13) for p in range(1, 11)], str(i % 9)) for i in range(50)]
     spark.createDataFrame(rows, ["reading_id", *turbine_models.NOX_FEATURES, "nox"]).write.parquet(f"{tmp_path}/turbine_readings.parquet")
